@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from ridgeline.functions.xml import date_prefix, shred_xml
 from ridgeline.operators.aggregates import count_by, count_rows, cube_agg, grouping_sets_agg, rollup_agg
 from ridgeline.operators.windows import rank_family
-from ridgeline.session import configure, read_table
+from ridgeline.session import configure, read_table, run_dir
+from ridgeline.sinks.tables import drop_table, insert_overwrite
+from ridgeline.sources.files import read_delimited_table, write_delimited_table
 
 # The 13 child elements of a survey document, in document order.
 SURVEY_FIELDS = [
@@ -106,6 +108,41 @@ def survey_typed(spark: SparkSession, root: str) -> DataFrame:
     return survey_rows(spark, root)
 
 
+JOINED_DDL = (
+    "customerid bigint, accountnumber string, customertype string, demographics string, "
+    "territoryid int, modifieddate timestamp_ntz"
+)
+IMPORT_RANGES = 4
+
+
+def import_demographics(spark: SparkSession, joined: DataFrame, base: str, staging_table: str) -> str:
+    """Run the import job; returns the location of the typed demographics table.
+
+    1. The joined rows are split into ``IMPORT_RANGES`` key ranges of
+       ``customerid`` (one task and one part file per range) and staged as a
+       delimited text table.
+    2. The staged rows are read back and the 13 survey fields shredded into
+       an untyped Parquet staging table.
+    3. The typed table is insert-overwritten from the staging table, and the
+       staging table is dropped.
+    """
+    text_path = base + "/customer_survey_text"
+    write_delimited_table(joined.repartitionByRange(IMPORT_RANGES, "customerid"), text_path)
+    staged = read_delimited_table(spark, text_path, JOINED_DDL)
+    shred_surveys(staged).write.mode("overwrite").saveAsTable(staging_table)
+    typed_path = base + "/customer_demographics"
+    insert_overwrite(type_surveys(spark.table(staging_table)), typed_path)
+    drop_table(spark, staging_table)
+    return typed_path
+
+
+def demographics_import(spark: SparkSession, root: str) -> DataFrame:
+    """The whole import job; returns the stored typed demographics table."""
+    base = run_dir(spark, "demographics_import")
+    staging = "survey_text_" + base.rsplit("-", 1)[-1]
+    return spark.read.parquet(import_demographics(spark, joined_rows(spark, root), base, staging))
+
+
 # Plain counts per key combination.
 
 
@@ -266,6 +303,7 @@ CUSTOMER_SURVEY_JOIN_SQL = (
 )
 SURVEY_XML_SHRED_SQL = SURVEY_SHRED_CTE + "SELECT * FROM x"
 SURVEY_TYPED_SQL = SURVEY_SHRED_CTE + "SELECT * FROM t"
+DEMOGRAPHICS_IMPORT_SQL = SURVEY_TYPED_SQL
 SURVEY_ROW_COUNT_SQL = SURVEY_SHRED_CTE + "SELECT count(*) AS num_of_occurence FROM t"
 SURVEY_GENDER_COUNTS_SQL = SURVEY_SHRED_CTE + "SELECT gender, count(*) AS num_of_occurence FROM t GROUP BY 1"
 SURVEY_MARITAL_GENDER_COUNTS_SQL = (
