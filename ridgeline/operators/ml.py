@@ -131,8 +131,11 @@ def fit_kmeans(
     try:
         # Restarts are independent distributed jobs; submitting them together
         # lets the scheduler interleave their small per-iteration stages.
-        with ThreadPoolExecutor(max_workers=min(restarts, 4)) as pool:
-            models = list(pool.map(fit, range(restarts)))
+        if restarts == 1:
+            models = [fit(0)]
+        else:
+            with ThreadPoolExecutor(max_workers=min(restarts, 4)) as pool:
+                models = list(pool.map(fit, range(restarts)))
         return min(models, key=lambda m: m.summary.trainingCost)
     finally:
         data.unpersist()
@@ -178,6 +181,9 @@ def kmeans_elbow(
         return k, float(clustering_cost(labelled, columns))
 
     try:
-        return [cost(k) for k in ks]
+        # Candidate fits are independent; running a few at once overlaps their
+        # many small per-iteration jobs.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return list(pool.map(cost, ks))
     finally:
         data.unpersist()

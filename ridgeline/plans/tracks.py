@@ -23,7 +23,7 @@ from ridgeline.operators.ml import (
     standardize,
 )
 from ridgeline.operators.windows import dense_index
-from ridgeline.session import configure, read_table, run_dir
+from ridgeline.session import configure, ensure_checkpoint_dir, read_table, run_dir
 from ridgeline.sinks.files import csv_with_header
 
 # Audio feature columns of the wide rows, in output order.
@@ -128,8 +128,15 @@ def artist_label_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table without rows holding a null feature."""
-    return drop_null_features(feature_table(collected(spark, root).distinct()), FEATURE_COLUMNS)
+    """The feature table without rows holding a null feature.
+
+    Scaling, projection and clustering each pass over these rows several
+    times, so they are checkpointed once instead of re-deriving them from the
+    listings on every pass.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = drop_null_features(feature_table(collected(spark, root).distinct()), FEATURE_COLUMNS)
+    return rows.checkpoint(eager=True)
 
 
 def scaled_features(spark: SparkSession, root: str) -> DataFrame:
@@ -167,12 +174,19 @@ def track_kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clustering_job(features: DataFrame) -> DataFrame:
-    """Unscaled features with ``PCA1``, ``PCA2`` and ``cluster`` per feature row."""
-    scaled = standardize(features, FEATURE_COLUMNS, keep=["id"]).persist()
-    with_pca = with_components(scaled)
-    labelled = clustered(with_pca)
-    scaled_out = labelled.select("id", "PCA1", "PCA2", "cluster")
-    return features.join(scaled_out, "id").select("id", *FEATURE_COLUMNS, "PCA1", "PCA2", "cluster")
+    """Unscaled features with ``PCA1``, ``PCA2`` and ``cluster`` per feature row.
+
+    The unscaled values ride along in each row, so rows sharing an id are
+    never matched to each other's results.
+    """
+    raw = [F.col(c).alias("_raw_" + c) for c in FEATURE_COLUMNS]
+    carried = features.select("id", *raw, *FEATURE_COLUMNS)
+    keep = ["id", *["_raw_" + c for c in FEATURE_COLUMNS]]
+    scaled = standardize(carried, FEATURE_COLUMNS, keep=keep)
+    labelled = clustered(with_components(scaled))
+    return labelled.select(
+        "id", *[F.col("_raw_" + c).alias(c) for c in FEATURE_COLUMNS], "PCA1", "PCA2", "cluster"
+    )
 
 
 def tracks_clustering(spark: SparkSession, root: str) -> DataFrame:
