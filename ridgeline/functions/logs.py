@@ -32,8 +32,12 @@ ACCESS_FIELDS = ["host", "path", "status", "content_size", "time"]
 
 
 def extract_or_null(text: Column, pattern: str, group: int = 1) -> Column:
-    """The regex group when ``pattern`` matches, else null (never an empty miss)."""
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, group))
+    """The regex group when ``pattern`` matches, else null (never an empty miss).
+
+    Every pattern here captures a non-empty group, so an empty extraction can
+    only mean no match; one regex pass per field is enough.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
 def parse_log_time(text: Column) -> Column:
