@@ -66,14 +66,6 @@ def parse_access_log(lines: DataFrame, value: str = "value", keep_value: bool =
     return lines.select(*([v] if keep_value else []), *cols)
 
 
-def any_null(columns) -> Column:
-    """True when any of ``columns`` is null."""
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | F.col(c).isNull()
-    return cond
-
-
 # Names of the six web log message fields after the ignored first one.
 MESSAGE_FIELDS = ["host", "time", "method", "url", "response", "bytes"]
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.logs import ACCESS_FIELDS, any_null, parse_access_log
+from ridgeline.functions.logs import ACCESS_FIELDS, parse_access_log
+from ridgeline.operators.cleaning import fill_nulls, rows_with_nulls
 from ridgeline.operators.aggregates import null_counts_exprs, null_profile
 from ridgeline.session import configure, read_table, run_dir
 
@@ -31,7 +32,7 @@ def access_log_null_rows(spark: SparkSession, root: str) -> DataFrame:
     """Lines whose parse left any field null, with the parsed fields."""
     configure(spark)
     parsed = parse_access_log(read_table(spark, root, "access_lines"), keep_value=True)
-    return parsed.where(any_null(ACCESS_FIELDS))
+    return rows_with_nulls(parsed, ACCESS_FIELDS)
 
 
 def clean_access_log(parsed: DataFrame, path: str) -> dict:
@@ -43,7 +44,7 @@ def clean_access_log(parsed: DataFrame, path: str) -> dict:
     before = Observation("before_fill")
     after = Observation("after_fill")
     audited = parsed.observe(before, F.count(F.lit(1)).alias("rows"), *null_counts_exprs(ACCESS_FIELDS))
-    cleaned = audited.fillna({"content_size": 0}).observe(after, *null_counts_exprs(ACCESS_FIELDS))
+    cleaned = fill_nulls(audited, {"content_size": 0}).observe(after, *null_counts_exprs(ACCESS_FIELDS))
     cleaned.select(*ACCESS_FIELDS).write.mode("overwrite").parquet(path)
     return {"before": before.get, "after": after.get}
 
