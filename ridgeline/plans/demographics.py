@@ -233,26 +233,31 @@ def survey_ytd_rank_family(spark: SparkSession, root: str) -> DataFrame:
     return rank_family(rows, ["yearlyincome"], YTD, descending=True)
 
 
-def grand_total(rows: DataFrame, measure: str = YTD):
-    """The sum of ``measure`` over all rows, as a scalar subquery column."""
-    return rows.agg(F.sum(measure).cast("double")).scalar()
-
-
 def share_of(amount, total):
     """``amount / total`` as a double; null when the total is zero or null."""
-    return F.when(total != 0, amount.cast("double") / total)
+    return F.try_divide(amount.cast("double"), total)
+
+
+def shares(rows: DataFrame, keys: list[str], out: str, measure: str = YTD) -> DataFrame:
+    """Per group of ``keys``, its summed measure as a fraction of the grand total.
+
+    The grand total is the sum of the group sums, taken as a scalar subquery
+    over the aggregated groups. Both read the same aggregation exchange, so
+    the input is scanned once, and no step gathers rows into one partition.
+    """
+    groups = rows.groupBy(*keys).agg(F.sum(measure).alias("_amount"))
+    total = groups.agg(F.sum("_amount").cast("double")).scalar()
+    return groups.select(*keys, share_of(F.col("_amount"), total).alias(out))
 
 
 def share_by_segment(rows: DataFrame, segment: list[str], measure: str = YTD) -> DataFrame:
     """Per segment, its summed measure as a fraction of the grand total."""
-    total = grand_total(rows, measure)
-    return rows.groupBy(*segment).agg(share_of(F.sum(measure), total).alias("percentage_of_purchase"))
+    return shares(rows, segment, "percentage_of_purchase", measure)
 
 
 def survey_ytd_share_per_customer(spark: SparkSession, root: str) -> DataFrame:
-    rows = survey_rows(spark, root)
-    amounts = rows.groupBy("customerid").agg(F.sum(YTD).alias("_amount"))
-    return amounts.select("customerid", share_of(F.col("_amount"), grand_total(rows)).alias("percentage"))
+    """Each customer's purchases as a fraction of all customers' purchases."""
+    return shares(survey_rows(spark, root), ["customerid"], "percentage")
 
 
 def survey_ytd_share_gender_income(spark: SparkSession, root: str) -> DataFrame:

@@ -11,8 +11,10 @@ def brute_ranks(rows):
     groups = {}
     for rid, g, v in rows:
         groups.setdefault(g, []).append((rid, v))
+    def key(v):
+        return (v is None, -(v or 0))
+
     for g, items in groups.items():
-        key = lambda v: (v is None, -(v or 0))
         n = len(items)
         for rid, v in items:
             before = sum(1 for _, w in items if key(w) < key(v))
