@@ -166,19 +166,20 @@ def clustering_cost(clustered: DataFrame, columns: Sequence[str], cluster_col: s
 def kmeans_elbow(
     df: DataFrame, columns: Sequence[str], ks: Sequence[int], id_col: str, seed: int = 0
 ) -> list[tuple[int, float]]:
-    """Clustering cost for each candidate ``k``: one converged fit per k, costed exactly.
+    """Clustering cost for each candidate ``k``: the sum of squared distances
+    from each row to the mean of its cluster.
 
-    The cost is the sum of squared distances from each row to its cluster's
-    mean; for ``k = 1`` the single cluster is every row.
+    For ``k = 1`` the single cluster is every row and the cost is computed
+    directly. For larger ``k`` one fit runs to convergence (tolerance 0), where
+    the centres are the means of their rows, so the fit's training cost is
+    that sum.
     """
     data = training_set(df)
 
     def cost(k: int) -> tuple[int, float]:
         if k == 1:
-            labelled = data.withColumn("cluster", F.lit(0))
-        else:
-            labelled = assign_clusters(fit_kmeans(data, columns, k, 300, 1, seed), data, columns, id_col)
-        return k, float(clustering_cost(labelled, columns))
+            return k, float(clustering_cost(data.withColumn("cluster", F.lit(0)), columns))
+        return k, float(fit_kmeans(data, columns, k, 300, 1, seed).summary.trainingCost)
 
     try:
         # Candidate fits are independent; running a few at once overlaps their
