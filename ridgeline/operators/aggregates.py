@@ -114,3 +114,45 @@ def sum_decimal(column: str, alias: str, precision: int | None = None, scale: in
 def apply_aggs(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column]) -> DataFrame:
     """Group by ``keys`` and compute named aggregates."""
     return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
+
+
+def smallest_rows(df: DataFrame, column: str, n: int, buckets: int = 4096, exact_limit: int = 1_000_000) -> DataFrame:
+    """The ``n`` rows with the smallest values of an integer ``column`` (unique values).
+
+    An ordered limit merges every task's local top-n in a single task, which
+    does not scale with the number of input partitions. Here the value range
+    is cut into ``buckets`` equal integer ranges and counted with one
+    aggregation; the bucket where the running count reaches ``n`` is refined
+    the same way until it holds at most ``exact_limit`` rows. The answer is
+    every row below that bucket plus the first rows of that bucket, found
+    with an ordered limit over at most ``exact_limit`` rows. Only bucket
+    counts (at most ``buckets`` rows per step) reach the driver.
+    """
+    c = F.col(column)
+    bounds = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi")).first()
+    if bounds["lo"] is None or n <= 0:
+        return df.where(F.lit(False))
+    lo, hi, need = int(bounds["lo"]), int(bounds["hi"]), n
+    while True:
+        width = max(1, -(-(hi - lo + 1) // buckets))
+        bucket = F.expr(f"(`{column}` - ({lo})) div {width}")
+        counts = (
+            df.where(c.between(lo, hi)).groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).orderBy("b").collect()
+        )
+        seen = 0
+        crossing = None
+        for row in counts:
+            if seen + row["c"] >= need:
+                crossing = row
+                break
+            seen += row["c"]
+        if crossing is None:
+            return df.where(c <= hi)
+        need -= seen
+        b_lo = lo + crossing["b"] * width
+        b_hi = min(hi, b_lo + width - 1)
+        if crossing["c"] <= exact_limit or width == 1:
+            below = df.where(c < b_lo)
+            edge = df.where(c.between(b_lo, b_hi)).orderBy(c).limit(need)
+            return below.unionByName(edge)
+        lo, hi = b_lo, b_hi

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.logs import epoch_bucket, message_text, response_is, split_log_message, url_extension
-from ridgeline.operators.aggregates import count_by, filtered_counts, first_k_groups, top_k_by_count
+from ridgeline.operators.aggregates import count_by, filtered_counts, first_k_groups, smallest_rows, top_k_by_count
 from ridgeline.session import configure, read_table
 
 WEBLOG_TOPIC = "weblogs"
@@ -97,13 +97,11 @@ def weblog_extension_counts(spark: SparkSession, root: str) -> DataFrame:
 def weblog_capped_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per response over only the first 80,000 messages by offset.
 
-    The cap is applied with an ordered limit, which Spark runs as a per-task
-    top-k followed by one bounded merge: at most ``COLD_QUERY_CAP`` rows per
-    task ever leave the map side.
+    The first rows are found by counting offset ranges (see
+    ``smallest_rows``), so no single task merges every task's candidates.
     """
     rows = weblog_rows(spark, root, keep=("msg_offset",))
-    capped = rows.orderBy("msg_offset").limit(COLD_QUERY_CAP)
-    return count_by(capped, "response")
+    return count_by(smallest_rows(rows, "msg_offset", COLD_QUERY_CAP), "response")
 
 
 def weblog_unique_hosts_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -56,3 +56,15 @@ def test_first_n_per_group_plans_a_partial_limit(spark):
     assert sorted(r.id for r in out.where("t = 'u'").collect()) == list(range(0, 36, 4))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_smallest_rows_matches_sorting(spark):
+    from ridgeline.operators.aggregates import smallest_rows
+
+    rng = random.Random(3)
+    # Unique offsets with a dense run and a far outlier, so refinement is needed.
+    values = rng.sample(range(0, 5000), 800) + [10**12, 10**12 + 5]
+    df = spark.createDataFrame([(v,) for v in values], "o long")
+    for n in [0, 1, 37, 800, 802, 900]:
+        got = sorted(r.o for r in smallest_rows(df, "o", n, buckets=8, exact_limit=20).collect())
+        assert got == sorted(values)[:n], n
