@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ridgeline.functions.logs import MESSAGE_FIELDS, epoch_bucket, stamp_ingest
-from ridgeline.plans.weblogs import HOUR_PATTERN, WEBLOG_TOPIC, split_messages
+from ridgeline.plans.weblogs import DAY_PATTERN, HOUR_PATTERN, WEBLOG_TOPIC, split_messages
 from ridgeline.sinks.stores import KeyedStore, read_epochs, write_epoch
 from ridgeline.streaming.sources import run_to_completion, topic_messages
 
@@ -57,10 +57,24 @@ def fan_out(stream: DataFrame, hot: KeyedStore, cold_path: str, checkpoint: str,
 
 
 def read_cold_store(spark: SparkSession, cold_path: str, schema: StructType = COLD_READ_SCHEMA) -> DataFrame:
-    """Read the headerless cold CSV store by position; columns beyond ``schema`` are dropped."""
+    """Read the headerless cold CSV store by position, as a dashboard reads it.
+
+    Columns beyond ``schema`` are dropped, and an empty value reads as null.
+    """
     return read_epochs(spark, cold_path, "csv", schema=schema, options={"mode": "PERMISSIVE"})
 
 
+# Marks nulls when reading the cold store back exactly: no stored value equals it,
+# so unquoted empty fields (written nulls) stay null and quoted empty fields
+# (written empty strings) stay empty strings.
+_NO_NULL_TEXT = "\u0000"
+
+
+def read_stored_rows(spark: SparkSession, cold_path: str) -> DataFrame:
+    """Read every stored column of the cold store, keeping empty strings apart from nulls."""
+    return read_epochs(spark, cold_path, "csv", schema=STORED_SCHEMA, options={"nullValue": _NO_NULL_TEXT})
+
+
 def hourly_response_counts(stream: DataFrame) -> DataFrame:
     """Streaming counts per (hour, response); no watermark, so late rows still count."""
     rows = split_messages(topic_messages(stream, WEBLOG_TOPIC))
@@ -68,11 +82,27 @@ def hourly_response_counts(stream: DataFrame) -> DataFrame:
     return rows.select(hour, "response").groupBy("hour", "response").agg(F.count(F.lit(1)).alias("count"))
 
 
-def keep_counts_current(stream: DataFrame, store: KeyedStore, checkpoint: str, trigger: dict):
-    """Start the live-count query; each trigger upserts the changed counts into ``store``."""
+def daily_host_estimates(stream: DataFrame) -> DataFrame:
+    """Streaming estimate of distinct non-null hosts per day (HyperLogLog++, 1% error)."""
+    rows = split_messages(topic_messages(stream, WEBLOG_TOPIC))
+    day = epoch_bucket(F.col("time"), DAY_PATTERN).alias("day")
     return (
-        hourly_response_counts(stream)
-        .writeStream.outputMode("update")
+        rows.select(day, "host")
+        .where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(F.approx_count_distinct("host", 0.01).alias("approx_hosts"))
+    )
+
+
+def keep_current(aggregated: DataFrame, store: KeyedStore, checkpoint: str, trigger: dict):
+    """Start a streaming aggregation; each trigger upserts the changed groups into ``store``.
+
+    State lives in the checkpoint, so a restart neither loses nor re-counts
+    messages, and there is no watermark: late messages still update their
+    group.
+    """
+    return (
+        aggregated.writeStream.outputMode("update")
         .foreachBatch(lambda batch, epoch_id: store.upsert(batch, epoch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
@@ -80,6 +110,11 @@ def keep_counts_current(stream: DataFrame, store: KeyedStore, checkpoint: str, t
     )
 
 
+def keep_counts_current(stream: DataFrame, store: KeyedStore, checkpoint: str, trigger: dict):
+    """Start the live-count query; each trigger upserts the changed counts into ``store``."""
+    return keep_current(hourly_response_counts(stream), store, checkpoint, trigger)
+
+
 def run_fan_out(spark: SparkSession, stream: DataFrame, base: str, trigger: dict | None = None) -> dict:
     """Run the fan-out into ``base`` until the available input is drained; returns the store paths."""
     hot = KeyedStore(base + "/hot", HOT_KEYS)
@@ -88,6 +123,13 @@ def run_fan_out(spark: SparkSession, stream: DataFrame, base: str, trigger: dict
     return {"hot": hot, "cold": base + "/cold"}
 
 
+def run_host_estimates(spark: SparkSession, stream: DataFrame, base: str, trigger: dict | None = None) -> KeyedStore:
+    store = KeyedStore(base + "/daily_hosts", ["day"])
+    query = keep_current(daily_host_estimates(stream), store, base + "/_checkpoint_hosts", trigger or {"availableNow": True})
+    run_to_completion(query)
+    return store
+
+
 def run_live_counts(spark: SparkSession, stream: DataFrame, base: str, trigger: dict | None = None) -> KeyedStore:
     store = KeyedStore(base + "/live_counts", ["hour", "response"])
     query = keep_counts_current(stream, store, base + "/_checkpoint_counts", trigger or {"availableNow": True})
