@@ -54,14 +54,14 @@ def range_partition_ids(df: DataFrame, order: Sequence[Column], partitions: int
     """Range-partition ``df`` by ``order``, tag rows with their partition id, and checkpoint.
 
     Equal sort keys always land in the same partition, and partition ids
-    follow the sort order. The checkpoint pins the partitioning so the ids
-    are stable across the actions that read them.
+    follow the sort order. Without an explicit ``partitions`` the count is
+    left to adaptive execution, which merges small neighbouring ranges. The
+    checkpoint pins the partitioning so the ids are stable across the
+    actions that read them.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def rank_family(

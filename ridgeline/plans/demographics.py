@@ -115,19 +115,22 @@ JOINED_DDL = (
 IMPORT_RANGES = 4
 
 
-def import_demographics(spark: SparkSession, joined: DataFrame, base: str, staging_table: str) -> str:
+def import_demographics(
+    spark: SparkSession, joined: DataFrame, base: str, staging_table: str, ranges: int = IMPORT_RANGES
+) -> str:
     """Run the import job; returns the location of the typed demographics table.
 
-    1. The joined rows are split into ``IMPORT_RANGES`` key ranges of
+    1. The joined rows are split into ``ranges`` key ranges of
        ``customerid`` (one task and one part file per range) and staged as a
-       delimited text table.
+       delimited text table. Four ranges mirror a database import limited to
+       four connections; raise ``ranges`` with the data volume.
     2. The staged rows are read back and the 13 survey fields shredded into
        an untyped Parquet staging table.
     3. The typed table is insert-overwritten from the staging table, and the
        staging table is dropped.
     """
     text_path = base + "/customer_survey_text"
-    write_delimited_table(joined.repartitionByRange(IMPORT_RANGES, "customerid"), text_path)
+    write_delimited_table(joined.repartitionByRange(ranges, "customerid"), text_path)
     staged = read_delimited_table(spark, text_path, JOINED_DDL)
     shred_surveys(staged).write.mode("overwrite").saveAsTable(staging_table)
     typed_path = base + "/customer_demographics"
