@@ -2,8 +2,8 @@
 counted per channel.
 
 Lines are parsed with an explicit schema (no inference pass over the data);
-a line that is not a JSON object is recognised through the parser's corrupt
-record column rather than by failing the job.
+a line that is not a JSON object is recognised by ``json_object_keys`` giving
+null, never by failing the job.
 """
 
 from __future__ import annotations
@@ -39,7 +39,6 @@ EDIT_FIELDS = [
     ("user", "string"),
 ]
 
-CORRUPT = "_corrupt_record"
 HUMAN_COUNTRY = "United States"
 
 
@@ -49,12 +48,16 @@ def non_blank(value: Column) -> Column:
 
 
 def parse_json_lines(lines: DataFrame, fields, value: str = "value") -> DataFrame:
-    """Parse JSON lines with a fixed schema; adds ``_valid`` (a JSON object that parsed)."""
-    schema = ", ".join(f"`{n}` {t}" for n, t in fields) + f", `{CORRUPT}` string"
-    parsed = F.from_json(F.col(value), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    rows = lines.select(parsed.alias("_j"))
-    valid = F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull()
-    return rows.select(*[F.col(f"_j.{n}").alias(n) for n, _ in fields], valid.alias("_valid"))
+    """Parse JSON lines with a fixed schema; adds ``_valid`` (the line is a JSON object).
+
+    A field whose value does not fit its type is null on its own; it does not
+    invalidate the rest of the object.
+    """
+    schema = ", ".join(f"`{n}` {t}" for n, t in fields)
+    parsed = F.from_json(F.col(value), schema, {"mode": "PERMISSIVE"})
+    valid = F.json_object_keys(F.col(value)).isNotNull()
+    rows = lines.select(parsed.alias("_j"), valid.alias("_valid"))
+    return rows.select(*[F.col(f"_j.{n}").alias(n) for n, _ in fields], "_valid")
 
 
 def filter_human_edits(events: DataFrame, country: str = HUMAN_COUNTRY) -> DataFrame:

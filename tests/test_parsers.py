@@ -57,10 +57,13 @@ def test_json_lines_validity(spark):
         ("[1, 2]",),
         ("5",),
         ('{"channel": "caf\\u00e9"}',),
+        ('{"channel": "#de", "isRobot": "no", "added": 3}',),
     ]
     rows = parse_json_lines(spark.createDataFrame(lines, "value string"), EDIT_FIELDS).collect()
-    assert [r._valid for r in rows] == [True, False, False, False, True]
+    assert [r._valid for r in rows] == [True, False, False, False, True, True]
     assert rows[0].added == 5 and rows[4].channel == "café"
+    # A value of the wrong type is null on its own; the object stays valid.
+    assert (rows[5].channel, rows[5].isRobot, rows[5].added) == ("#de", None, 3)
 
 
 def test_xml_shred_keeps_spaces_and_survives_bad_documents(spark):
