@@ -134,7 +134,7 @@ def fit_kmeans(
         if restarts == 1:
             models = [fit(0)]
         else:
-            with ThreadPoolExecutor(max_workers=min(restarts, 4)) as pool:
+            with ThreadPoolExecutor(max_workers=min(restarts, 8)) as pool:
                 models = list(pool.map(fit, range(restarts)))
         return min(models, key=lambda m: m.summary.trainingCost)
     finally:
@@ -184,7 +184,7 @@ def kmeans_elbow(
     try:
         # Candidate fits are independent; running a few at once overlaps their
         # many small per-iteration jobs.
-        with ThreadPoolExecutor(max_workers=4) as pool:
+        with ThreadPoolExecutor(max_workers=8) as pool:
             return list(pool.map(cost, ks))
     finally:
         data.unpersist()
