@@ -86,9 +86,12 @@ def feature_table(rows: DataFrame) -> DataFrame:
 def normalize(wide: DataFrame) -> dict[str, DataFrame]:
     """Split de-duplicated wide rows into track, feature and artist tables.
 
-    Artists get dense ids from 0 in code-point order of their names.
+    Artists get dense ids from 0 in code-point order of their names. The
+    de-duplicated rows feed six writes (three exports, three tables), so they
+    are checkpointed once rather than re-joined for each write.
     """
-    rows = wide.distinct()
+    ensure_checkpoint_dir(wide.sparkSession)
+    rows = wide.distinct().checkpoint(eager=True)
     artists = dense_index(rows, "artist", "artist_id")
     tracks = rows.join(artists, "artist", "left").select(*TRACK_COLUMNS)
     return {"tracks": tracks, "features": feature_table(rows), "artists": artists.select("artist_id", "artist")}
