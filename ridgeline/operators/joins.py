@@ -37,11 +37,6 @@ def join_checked(
     return df.join(side, on, how)
 
 
-def join_inner(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner equi-join on equally named key columns."""
-    return left.join(right, list(keys), "inner")
-
-
 def lookup_misses(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` has no entry in ``lookup`` (an anti-join)."""
     lookup_key = lookup_key or key
