@@ -50,20 +50,17 @@ def standardize(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 
 
 def covariance_matrix(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """Population covariance of ``columns`` from one aggregation of pairwise sums."""
+    """Population covariance of ``columns``, every pair in one aggregation.
+
+    ``covar_pop`` merges per-task partial moments, so the result is
+    numerically stable whatever the scale of the columns.
+    """
     d = len(columns)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.col(c)).alias(f"s{i}") for i, c in enumerate(columns)]
-    for i in range(d):
-        for j in range(i, d):
-            aggs.append(F.sum(F.col(columns[i]) * F.col(columns[j])).alias(f"p{i}_{j}"))
-    row = df.agg(*aggs).first()
-    n = row["n"]
-    mean = np.array([row[f"s{i}"] / n for i in range(d)])
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    row = df.agg(*[F.covar_pop(columns[i], columns[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
     cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] / n - mean[i] * mean[j]
+    for i, j in pairs:
+        cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
     return cov
 
 
