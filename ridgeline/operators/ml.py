@@ -120,6 +120,7 @@ def fit_kmeans(
     data = training_set(_vectors(df, columns).select("_features"))
 
     def fit(r: int):
+        """One k-means fit with restart number ``r``."""
         estimator = KMeans(
             k=k, maxIter=max_iter, seed=seed + r, tol=0.0, featuresCol="_features", predictionCol="_cluster"
         )
@@ -174,6 +175,7 @@ def kmeans_elbow(
     data = training_set(df)
 
     def cost(k: int) -> tuple[int, float]:
+        """Clustering cost for ``k`` clusters."""
         if k == 1:
             return k, float(clustering_cost(data.withColumn("cluster", F.lit(0)), columns))
         return k, float(fit_kmeans(data, columns, k, 300, 1, seed).summary.trainingCost)

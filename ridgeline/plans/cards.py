@@ -22,6 +22,7 @@ BUCKETS = 5
 
 
 def cards(spark: SparkSession, root: str) -> DataFrame:
+    """Card id, number and type of every card."""
     configure(spark)
     return read_table(spark, root, "credit_cards").select(*CARD_COLUMNS)
 
@@ -33,6 +34,7 @@ def numbered_sample(df: DataFrame, n: int) -> DataFrame:
 
 
 def cards_first_nine_per_type(spark: SparkSession, root: str) -> DataFrame:
+    """The first nine cards of each type by ascending id, numbered from 1."""
     return numbered_sample(cards(spark, root), FIRST_CARDS)
 
 
@@ -55,6 +57,7 @@ def sample_buckets(sample: DataFrame) -> DataFrame:
 
 
 def cards_sample_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """The balanced sample split into five even groups per card type, sorted by group."""
     return sample_buckets(numbered_sample(cards(spark, root), SAMPLE_SIZE))
 
 

@@ -87,6 +87,7 @@ def type_surveys(shredded: DataFrame) -> DataFrame:
 
 
 def joined_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Customers inner-joined to their surveys from the two source tables."""
     configure(spark)
     return join_surveys(read_table(spark, root, "customer_accounts"), read_table(spark, root, "individual_surveys"))
 
@@ -97,14 +98,17 @@ def survey_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_survey_join(spark: SparkSession, root: str) -> DataFrame:
+    """Customers joined to their surveys, keeping the customer's modified date."""
     return joined_rows(spark, root)
 
 
 def survey_xml_shred(spark: SparkSession, root: str) -> DataFrame:
+    """Each survey's 13 XML fields as text columns, with the customer id."""
     return shred_surveys(joined_rows(spark, root))
 
 
 def survey_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Survey fields typed (decimal, date-time, tinyint) under lower-case names."""
     return survey_rows(spark, root)
 
 
@@ -150,22 +154,27 @@ def demographics_import(spark: SparkSession, root: str) -> DataFrame:
 
 
 def survey_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of typed survey rows."""
     return count_rows(survey_rows(spark, root), COUNT_NAME)
 
 
 def survey_gender_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Surveyed customers per gender."""
     return count_by(survey_rows(spark, root), ["gender"], COUNT_NAME)
 
 
 def survey_marital_gender_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Surveyed customers per marital status and gender."""
     return count_by(survey_rows(spark, root), ["maritalstatus", "gender"], COUNT_NAME)
 
 
 def survey_gender_income_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Surveyed customers per gender and income band."""
     return count_by(survey_rows(spark, root), ["gender", "yearlyincome"], COUNT_NAME)
 
 
 def survey_marital_gender_income_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Surveyed customers per marital status, gender and income band."""
     return count_by(survey_rows(spark, root), ["maritalstatus", "gender", "yearlyincome"], COUNT_NAME)
 
 
@@ -185,6 +194,7 @@ MGYE = ["maritalstatus", "gender", "yearlyincome", "education"]
 
 
 def survey_sets_mg_y_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts over the sets (marital status, gender), (income) and the grand total."""
     rows = survey_rows(spark, root)
     keys = ["maritalstatus", "gender", "yearlyincome"]
     sets = [["maritalstatus", "gender"], ["yearlyincome"], []]
@@ -192,38 +202,46 @@ def survey_sets_mg_y_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def survey_sets_mg_ye_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts over the sets (marital status, gender), (income, education) and the grand total."""
     sets = [["maritalstatus", "gender"], ["yearlyincome", "education"], []]
     return grouping_sets_agg(survey_rows(spark, root), MGYE, sets, [_count()], with_id=False)
 
 
 def survey_sets_counts_with_level(spark: SparkSession, root: str) -> DataFrame:
+    """Counts over (marital status, gender), (income, education) and the total, with grouping levels."""
     sets = [["maritalstatus", "gender"], ["yearlyincome", "education"], []]
     return grouping_sets_agg(survey_rows(spark, root), MGYE, sets, [_count()]).orderBy("grouping_id")
 
 
 def survey_ytd_sets_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases summed over (marital status, gender), (income, education) and the total, with levels."""
     sets = [["maritalstatus", "gender"], ["yearlyincome", "education"], []]
     return grouping_sets_agg(survey_rows(spark, root), MGYE, sets, [_sum()])
 
 
 def survey_ytd_prefix_sets_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases summed over the five prefixes of (marital status, gender, income, education)."""
     sets = [MGYE[:i] for i in range(len(MGYE), -1, -1)]
     return grouping_sets_agg(survey_rows(spark, root), MGYE, sets, [_sum()])
 
 
 def survey_ytd_rollup_income_education(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase subtotals rolled up over income band and education."""
     return rollup_agg(survey_rows(spark, root), ["yearlyincome", "education"], [_sum()])
 
 
 def survey_ytd_rollup_income_education_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase subtotals rolled up over income band, education and gender."""
     return rollup_agg(survey_rows(spark, root), ["yearlyincome", "education", "gender"], [_sum()])
 
 
 def survey_ytd_cube_income_education(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases summed over every subset of income band and education."""
     return cube_agg(survey_rows(spark, root), ["yearlyincome", "education"], [_sum()])
 
 
 def survey_ytd_cube_income_education_marital(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases summed over every subset of income band, education and marital status."""
     return cube_agg(survey_rows(spark, root), ["yearlyincome", "education", "maritalstatus"], [_sum()])
 
 
@@ -264,14 +282,17 @@ def survey_ytd_share_per_customer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def survey_ytd_share_gender_income(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all purchases per gender and income band, sorted by share."""
     return share_by_segment(survey_rows(spark, root), ["gender", "yearlyincome"]).orderBy("percentage_of_purchase")
 
 
 def survey_ytd_share_marital_income_education(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all purchases per marital status, income band and education."""
     return share_by_segment(survey_rows(spark, root), ["maritalstatus", "yearlyincome", "education"])
 
 
 def survey_ytd_share_marital_gender_income(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all purchases per marital status, gender and income band."""
     return share_by_segment(survey_rows(spark, root), ["maritalstatus", "gender", "yearlyincome"])
 
 

@@ -73,6 +73,7 @@ def edit_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def human_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Valid edit events kept by the human United States filter."""
     events = edit_events(spark, root)
     return filter_human_edits(events.where("_valid")).drop("_valid")
 

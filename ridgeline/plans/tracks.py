@@ -70,6 +70,7 @@ def wide_tracks(items: DataFrame, docs: DataFrame, features: DataFrame) -> DataF
 
 
 def collected(spark: SparkSession, root: str) -> DataFrame:
+    """Wide track rows from the three source tables."""
     configure(spark)
     return wide_tracks(
         listed_items(read_table(spark, root, "playlist_pages")),
@@ -143,10 +144,12 @@ def feature_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scaled_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows with the eight columns z-scored."""
     return standardize(feature_rows(spark, root), FEATURE_COLUMNS, keep=["id"])
 
 
 def track_feature_standardize(spark: SparkSession, root: str) -> DataFrame:
+    """Track id and the eight z-scored feature columns."""
     return scaled_features(spark, root)
 
 
@@ -157,6 +160,7 @@ def with_components(scaled: DataFrame) -> DataFrame:
 
 
 def track_feature_pca(spark: SparkSession, root: str) -> DataFrame:
+    """Each feature row projected onto the first two principal axes."""
     return with_components(scaled_features(spark, root)).select("id", "PCA1", "PCA2")
 
 
@@ -167,6 +171,7 @@ def clustered(scaled: DataFrame) -> DataFrame:
 
 
 def track_kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each feature row's k-means cluster (k = 3, best of 10 restarts)."""
     return clustered(scaled_features(spark, root)).select("id", "cluster")
 
 

@@ -45,6 +45,7 @@ def weblog_rows(spark: SparkSession, root: str, keep=()) -> DataFrame:
 
 
 def weblog_message_split(spark: SparkSession, root: str) -> DataFrame:
+    """The six message fields as written, plus the URL extension."""
     return weblog_rows(spark, root)
 
 
@@ -78,10 +79,12 @@ def bucket_counts(rows: DataFrame, pattern: str, name: str, status: int | None =
 
 
 def weblog_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per calendar hour of the message time (UTC)."""
     return bucket_counts(weblog_rows(spark, root), HOUR_PATTERN, "hour")
 
 
 def weblog_daily_404_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Not-found rows per calendar day (UTC)."""
     return bucket_counts(weblog_rows(spark, root), DAY_PATTERN, "day", status=404)
 
 
@@ -91,6 +94,7 @@ def weblog_hour_of_day_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weblog_extension_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per URL extension."""
     return count_by(weblog_rows(spark, root), "extension")
 
 

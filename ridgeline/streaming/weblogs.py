@@ -40,6 +40,7 @@ def fan_out(stream: DataFrame, hot: KeyedStore, cold_path: str, checkpoint: str,
     """Start the fan-out query: every micro-batch goes to the hot store, then the cold store."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        """Write one micro-batch to the hot store, then the cold store."""
         batch.persist()
         try:
             hot.upsert(batch, epoch_id)
@@ -124,6 +125,7 @@ def run_fan_out(spark: SparkSession, stream: DataFrame, base: str, trigger: dict
 
 
 def run_host_estimates(spark: SparkSession, stream: DataFrame, base: str, trigger: dict | None = None) -> KeyedStore:
+    """Run the distinct-host estimates into ``base`` until the input is drained."""
     store = KeyedStore(base + "/daily_hosts", ["day"])
     query = keep_current(daily_host_estimates(stream), store, base + "/_checkpoint_hosts", trigger or {"availableNow": True})
     run_to_completion(query)
@@ -131,6 +133,7 @@ def run_host_estimates(spark: SparkSession, stream: DataFrame, base: str, trigge
 
 
 def run_live_counts(spark: SparkSession, stream: DataFrame, base: str, trigger: dict | None = None) -> KeyedStore:
+    """Run the live counts into ``base`` until the input is drained."""
     store = KeyedStore(base + "/live_counts", ["hour", "response"])
     query = keep_counts_current(stream, store, base + "/_checkpoint_counts", trigger or {"availableNow": True})
     run_to_completion(query)
