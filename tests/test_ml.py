@@ -41,3 +41,14 @@ def test_standardize_and_elbow(spark):
     costs = dict(tracks.track_kmeans_elbow(spark, root).collect())
     assert sorted(costs) == list(range(1, 11))
     assert abs(costs[1] - len(z) * int((z.std(0) > 1e-12).sum())) < 1e-6
+
+
+def test_cluster_points_are_the_distinct_projections(spark):
+    root = data_root("sf0.001")
+    points = tracks.track_cluster_points(spark, root).toPandas()
+    pca = tracks.track_feature_pca(spark, root).toPandas()
+    assert set(points["cluster"]) == {0, 1, 2}
+    assert len(points) == len(points.drop_duplicates())
+    got = sorted(map(tuple, points[["PCA1", "PCA2"]].round(9).drop_duplicates().to_numpy()))
+    want = sorted(map(tuple, pca[["PCA1", "PCA2"]].round(9).drop_duplicates().to_numpy()))
+    assert got == want

@@ -29,3 +29,12 @@ def test_fanout_cold_rows_equal_split_rows(spark):
     cold = weblog_streams.weblog_stream_fanout(spark, root).drop("time_added")
     split = weblogs.weblog_message_split(spark, root)
     assert sorted(map(tuple, cold.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+
+
+def test_hot_store_holds_one_row_per_key(spark):
+    root = data_root("sf0.001")
+    hot = weblog_streams.weblog_hot_store_upsert(spark, root)
+    keys = ["host", "time", "method", "url"]
+    assert hot.count() == hot.select(*keys).distinct().count()
+    split = weblogs.weblog_message_split(spark, root)
+    assert hot.select(*keys).distinct().count() == split.select(*keys).distinct().count()
