@@ -81,3 +81,11 @@ def test_xml_shred_keeps_spaces_and_survives_bad_documents(spark):
     assert tuple(rows[2]) == (None, None)
     assert tuple(rows[3]) == (None, None)
     assert tuple(rows[4]) == ("3", None)
+
+
+def test_ingest_stamps(spark):
+    from ridgeline.functions.logs import batch_id_at, stamp_ingest
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5),)], "t timestamp")
+    row = df.select(stamp_ingest(F.col("t")).alias("s"), batch_id_at(F.col("t")).alias("b")).first()
+    assert row.s == 1704164645 and row.b == "202401020304"
