@@ -9,8 +9,8 @@ The package is organised by layer:
 * ``operators`` holds DataFrame-to-DataFrame building blocks (cleaning, joins,
   aggregations, windows, dense indexing and clustering);
 * ``streaming`` holds Structured Streaming jobs;
-* ``plans`` assembles the six end-to-end flows (orders, edits, access logs,
-  web logs, demographics, flights, tracks) as named queries.
+* ``plans`` assembles the end-to-end flows (orders, edits, access logs,
+  web logs, demographics and cards, flights, tracks) as named queries.
 """
 
 __version__ = "0.1.0"
