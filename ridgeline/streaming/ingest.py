@@ -13,7 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.plans.orders import parse_customers, parse_orders, tag_landed
+from ridgeline.plans.orders import (
+    CUSTOMER_FIELDS,
+    ORDER_FIELDS,
+    TOTALS_COLUMNS,
+    order_totals,
+    parse_customers,
+    parse_orders,
+    raw_ddl,
+    tag_landed,
+    write_batch_totals,
+)
 from ridgeline.streaming.sources import run_to_completion
 
 
@@ -50,3 +60,23 @@ def ingest_landed_files(spark: SparkSession, landing: str, out: str, trigger: di
     for q in queries:
         run_to_completion(q)
     return {"orders": orders_path, "customers": customers_path}
+
+
+def orders_flow(spark: SparkSession, landing: str, out: str, batches: list[str] | None = None) -> str:
+    """The whole orders flow: ingest new landed files, then total finished orders per batch.
+
+    Totals are computed from the raw tables for ``batches`` (every batch
+    present when not given) and replace those batches' partitions of
+    ``out/totals``, so rerunning a batch never adds to its totals. Returns the
+    totals location.
+    """
+    tables = ingest_landed_files(spark, landing, out)
+    orders = spark.read.schema(raw_ddl(ORDER_FIELDS)).parquet(tables["orders"])
+    customers = spark.read.schema(raw_ddl(CUSTOMER_FIELDS)).parquet(tables["customers"])
+    if batches is not None:
+        orders = orders.where(F.col("batch_id").isin(batches))
+        customers = customers.where(F.col("batch_id").isin(batches))
+    totals = order_totals(orders, customers, ["batch_id"])
+    path = out + "/totals"
+    write_batch_totals(totals.select(*TOTALS_COLUMNS), path)
+    return path

@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from ridgeline.sinks.stores import KeyedStore, read_epochs, write_epoch
-from ridgeline.streaming.ingest import ingest_landed_files
+from ridgeline.streaming.ingest import ingest_landed_files, orders_flow
 from ridgeline.streaming.sources import topic_stream
 from ridgeline.streaming.weblogs import STORED_SCHEMA, read_cold_store, run_fan_out, run_live_counts
 
@@ -88,3 +88,20 @@ def test_ingest_takes_each_file_once(spark):
     batches = sorted(str(r.batch_id) for r in spark.read.parquet(out["orders"]).collect())
     assert batches == ["202401010000", "202401010000", "202401020000"]
     assert spark.read.parquet(out["customers"]).count() == 1
+
+
+def test_orders_flow_reruns_replace_batch_totals(spark):
+    base = tempfile.mkdtemp(prefix="flow-")
+    folder = os.path.join(base, "landing", "incoming", "202401010000")
+    os.makedirs(folder)
+    # Landed files made up for the test: two customers share a name.
+    with open(os.path.join(folder, "orders_1.csv"), "w") as fh:
+        fh.write("1,7,F,10.50,2024-01-01,x,c,0,a\n2,8,F,1.25,2024-01-01,x,c,0,b\n3,7,O,9.00,2024-01-01,x,c,0,c\n")
+    with open(os.path.join(folder, "customer_1.csv"), "w") as fh:
+        fh.write("7,Same Name,a,1,p,0,s,c\n8,Same Name,a,1,p,0,s,c\n")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    path = orders_flow(spark, landing, out)
+    first = [(r.customer_name, str(r.order_total_price)) for r in spark.read.parquet(path).collect()]
+    assert first == [("Same Name", "11.75")]
+    orders_flow(spark, landing, out, batches=["202401010000"])
+    assert spark.read.parquet(path).count() == 1
