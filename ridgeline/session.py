@@ -54,6 +54,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ridgeline-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
