@@ -8,6 +8,8 @@ no extra pass over the data.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from ridgeline.operators.cleaning import fill_nulls, rows_with_nulls
 from ridgeline.operators.aggregates import null_counts_exprs, null_profile
 from ridgeline.session import configure, read_table, run_dir
 
+log = logging.getLogger(__name__)
+
 
 def access_log_parse(spark: SparkSession, root: str) -> DataFrame:
     """Parsed access log lines: host, path, status, content_size, time."""
@@ -53,7 +57,8 @@ def access_log_clean(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned access log table (sizes filled with 0), stored and read back."""
     configure(spark)
     path = run_dir(spark, "access_log_clean") + "/cleaned"
-    clean_access_log(access_log_parse(spark, root), path)
+    audits = clean_access_log(access_log_parse(spark, root), path)
+    log.info("access log audit before fill: %s; after fill: %s", audits["before"], audits["after"])
     return spark.read.parquet(path)
 
 
