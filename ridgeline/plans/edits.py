@@ -2,8 +2,8 @@
 counted per channel.
 
 Lines are parsed with an explicit schema (no inference pass over the data);
-a line that is not a JSON object is recognised by ``json_object_keys`` giving
-null, never by failing the job.
+a line that is not a JSON object is recognised through the parser's corrupt
+record column, never by failing the job.
 """
 
 from __future__ import annotations
@@ -50,14 +50,26 @@ def non_blank(value: Column) -> Column:
 def parse_json_lines(lines: DataFrame, fields, value: str = "value") -> DataFrame:
     """Parse JSON lines with a fixed schema; adds ``_valid`` (the line is a JSON object).
 
-    A field whose value does not fit its type is null on its own; it does not
-    invalidate the rest of the object.
+    Each line is parsed once, every field read as text (the parser keeps the
+    text of numbers and booleans), and the text is then cast to the field's
+    type. A value that does not fit its type is null on its own; only a line
+    that is not a JSON object is invalid.
     """
-    schema = ", ".join(f"`{n}` {t}" for n, t in fields)
-    parsed = F.from_json(F.col(value), schema, {"mode": "PERMISSIVE"})
-    valid = F.json_object_keys(F.col(value)).isNotNull()
-    rows = lines.select(parsed.alias("_j"), valid.alias("_valid"))
-    return rows.select(*[F.col(f"_j.{n}").alias(n) for n, _ in fields], "_valid")
+    schema = ", ".join(f"`{n}` string" for n, _ in fields) + ", `_corrupt_record` string"
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    rows = lines.select(F.from_json(F.col(value), schema, options).alias("_j"))
+    valid = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
+    typed = [_typed(F.col(f"_j.{n}"), t).alias(n) for n, t in fields]
+    return rows.select(*typed, F.coalesce(valid, F.lit(False)).alias("_valid"))
+
+
+def _typed(text: Column, dtype: str) -> Column:
+    """JSON value text as ``dtype``; text that is not a value of that type gives null."""
+    if dtype == "string":
+        return text
+    if dtype == "boolean":
+        return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
+    return text.try_cast(dtype)
 
 
 def filter_human_edits(events: DataFrame, country: str = HUMAN_COUNTRY) -> DataFrame:
