@@ -117,14 +117,21 @@ def edits_row_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _field_sql(name: str, dtype: str) -> str:
+    """DuckDB expression reading one JSON field with its type (null when it does not fit)."""
+    if dtype == "string":
+        value = f"json_extract_string(value, '$.{name}')"
+    else:
+        value = f"TRY_CAST(json_extract(value, '$.{name}') AS {dtype.upper()})"
+    return f'CASE WHEN ok THEN {value} END AS "{name}"'
+
+
 _EDITS_CTE = (
-    "WITH l0 AS (SELECT value, coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS ok "
+    "WITH l0 AS (SELECT value, "
+    "coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS ok "
     "FROM edit_lines WHERE regexp_matches(value, '\\S')), "
     "l AS (SELECT ok, CASE WHEN ok THEN value ELSE '{}' END AS value FROM l0), "
-    "e AS (SELECT ok, " + ", ".join(
-        f"CASE WHEN ok THEN {'TRY_CAST(json_extract(value, ' + repr('$.' + n) + ') AS ' + t.upper() + ')' if t != 'string' else 'json_extract_string(value, ' + repr('$.' + n) + ')'} END AS \"{n}\""
-        for n, t in EDIT_FIELDS
-    ) + " FROM l) "
+    "e AS (SELECT ok, " + ", ".join(_field_sql(n, t) for n, t in EDIT_FIELDS) + " FROM l) "
 )
 
 EDITS_HUMAN_FILTER_SQL = (
