@@ -22,13 +22,3 @@ def spark():
         session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def root_small():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def root_mid():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

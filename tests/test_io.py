@@ -133,3 +133,15 @@ def test_timestamps_round_trip_through_delimited_text(spark):
     file_sources.write_delimited_table(df, path)
     back = file_sources.read_delimited_table(spark, path, "id bigint, ts timestamp_ntz").collect()
     assert back[0].ts == dt.datetime(2004, 1, 2, 3, 4, 5)
+
+
+def test_checked_join_broadcasts_only_small_lookups(spark):
+    from ridgeline.operators.joins import join_checked
+
+    df = spark.createDataFrame([(i % 5, i) for i in range(50)], "code int, n int")
+    lookup = spark.createDataFrame([(i, f"name{i}") for i in range(5)], "code int, name string")
+    small = join_checked(df, lookup, "code", "left", max_rows=10)
+    large = join_checked(df, lookup, "code", "left", max_rows=3)
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
