@@ -177,8 +177,11 @@ def kmeans_elbow(
     def cost(k: int) -> tuple[int, float]:
         """Clustering cost for ``k`` clusters."""
         if k == 1:
-            return k, float(clustering_cost(data.withColumn("cluster", F.lit(0)), columns))
-        return k, float(fit_kmeans(data, columns, k, 300, 1, seed).summary.trainingCost)
+            value = clustering_cost(data.withColumn("cluster", F.lit(0)), columns)
+        else:
+            value = fit_kmeans(data, columns, k, 300, 1, seed).summary.trainingCost
+        # Twelve significant digits: summation order leaves noise only beyond them.
+        return k, float(f"{value:.12g}")
 
     try:
         # Candidate fits are independent; running a few at once overlaps their
