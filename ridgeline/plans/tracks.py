@@ -25,6 +25,7 @@ from ridgeline.operators.ml import (
 from ridgeline.operators.windows import dense_index
 from ridgeline.session import configure, ensure_checkpoint_dir, read_table, run_dir
 from ridgeline.sinks.files import csv_with_header
+from ridgeline.sources.jdbc import write_jdbc_typed
 
 # Audio feature columns of the wide rows, in output order.
 AUDIO_FEATURES = [
@@ -110,6 +111,29 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
+# Database table name and column types for each normalised table (Spark SQL
+# type names; a SQL Server dialect maps DOUBLE to float).
+SQL_TABLES = {
+    "tracks": (
+        "TrackDataSQL",
+        "id VARCHAR(200), name VARCHAR(100), album VARCHAR(100), release_date VARCHAR(100), artist_id INT",
+    ),
+    "features": (
+        "TrackFeaturesSQL",
+        "id VARCHAR(200), length DOUBLE, popularity DOUBLE, danceability DOUBLE, acousticness DOUBLE, "
+        "energy DOUBLE, liveness DOUBLE, speechiness DOUBLE, tempo DOUBLE",
+    ),
+    "artists": ("ArtistDataSQL", "artist_id INT, artist VARCHAR(200)"),
+}
+
+
+def write_sql_tables(tables: dict[str, DataFrame], url: str, properties: dict | None = None) -> None:
+    """Write the normalised tables to a SQL database with their declared column types."""
+    for name, df in tables.items():
+        table, column_types = SQL_TABLES[name]
+        write_jdbc_typed(df, url, table, column_types, properties)
+
+
 def tracks_collect(spark: SparkSession, root: str) -> DataFrame:
     """Wide track rows, exported as CSV; returns the rows."""
     wide = collected(spark, root)
