@@ -46,3 +46,11 @@ def test_import_drops_its_staging_table(spark):
     assert staged.rdd.getNumPartitions() >= 1
     assert len([f for f in os.listdir(os.path.join(base, "customer_survey_text")) if f.startswith("part-")]) <= 4
     assert spark.read.parquet(typed).count() == demographics.joined_rows(spark, root).count()
+
+
+def test_command_line_runner_writes_a_query(spark):
+    from ridgeline.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "top_paths")
+    main(["weblogs.weblog_top_paths", data_root("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() == 5
