@@ -47,3 +47,15 @@ def test_status_filter_reaches_the_scan(spark):
     df = orders.order_totals_shared(spark, data_root("sf0.001"))
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(o_orderstatus), EqualTo(o_orderstatus,F)" in plan
+
+
+def test_topic_filter_and_pruning_reach_the_scan(spark):
+    plan = plan_text(weblogs.weblog_hourly_counts(spark, data_root("sf0.001")))
+    assert "EqualTo(topic,weblogs)" in plan
+    assert "ReadSchema: struct<topic:string,value:binary>" in plan
+
+
+def test_order_totals_read_only_needed_columns(spark):
+    plan = plan_text(orders.order_totals_shared(spark, data_root("sf0.001")))
+    assert "ReadSchema: struct<o_custkey:bigint,o_orderstatus:string,o_totalprice:double,o_orderdate:timestamp_ntz>" in plan
+    assert "ReadSchema: struct<c_custkey:bigint,c_name:string>" in plan
