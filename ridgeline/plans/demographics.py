@@ -155,32 +155,56 @@ def demographics_import(spark: SparkSession, root: str) -> DataFrame:
 
 def survey_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of typed survey rows."""
-    return count_rows(survey_rows(spark, root), COUNT_NAME)
+    return survey_row_count_of(survey_rows(spark, root))
+
+
+def survey_row_count_of(rows: DataFrame) -> DataFrame:
+    """Number of typed survey rows."""
+    return count_rows(rows, COUNT_NAME)
 
 
 def survey_gender_counts(spark: SparkSession, root: str) -> DataFrame:
     """Surveyed customers per gender."""
-    return count_by(survey_rows(spark, root), ["gender"], COUNT_NAME)
+    return survey_gender_counts_of(survey_rows(spark, root))
+
+
+def survey_gender_counts_of(rows: DataFrame) -> DataFrame:
+    """Surveyed customers per gender."""
+    return count_by(rows, ["gender"], COUNT_NAME)
 
 
 def survey_marital_gender_counts(spark: SparkSession, root: str) -> DataFrame:
     """Surveyed customers per marital status and gender."""
-    return count_by(survey_rows(spark, root), ["maritalstatus", "gender"], COUNT_NAME)
+    return survey_marital_gender_counts_of(survey_rows(spark, root))
+
+
+def survey_marital_gender_counts_of(rows: DataFrame) -> DataFrame:
+    """Surveyed customers per marital status and gender."""
+    return count_by(rows, ["maritalstatus", "gender"], COUNT_NAME)
 
 
 def survey_gender_income_counts(spark: SparkSession, root: str) -> DataFrame:
     """Surveyed customers per gender and income band."""
-    return count_by(survey_rows(spark, root), ["gender", "yearlyincome"], COUNT_NAME)
+    return survey_gender_income_counts_of(survey_rows(spark, root))
+
+
+def survey_gender_income_counts_of(rows: DataFrame) -> DataFrame:
+    """Surveyed customers per gender and income band."""
+    return count_by(rows, ["gender", "yearlyincome"], COUNT_NAME)
 
 
 def survey_marital_gender_income_counts(spark: SparkSession, root: str) -> DataFrame:
     """Surveyed customers per marital status, gender and income band."""
-    return count_by(survey_rows(spark, root), ["maritalstatus", "gender", "yearlyincome"], COUNT_NAME)
+    return survey_marital_gender_income_counts_of(survey_rows(spark, root))
 
 
-# Grouping sets, rollups and cubes.
+def survey_marital_gender_income_counts_of(rows: DataFrame) -> DataFrame:
+    """Surveyed customers per marital status, gender and income band."""
+    return count_by(rows, ["maritalstatus", "gender", "yearlyincome"], COUNT_NAME)
 
 
+# Grouping sets, rollups and cubes.
+
 
 def _count():
     return F.count(F.lit(1)).alias(COUNT_NAME)
@@ -195,54 +219,98 @@ MGYE = ["maritalstatus", "gender", "yearlyincome", "education"]
 
 def survey_sets_mg_y_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts over the sets (marital status, gender), (income) and the grand total."""
-    rows = survey_rows(spark, root)
+    return survey_sets_mg_y_counts_of(survey_rows(spark, root))
+
+
+def survey_sets_mg_y_counts_of(rows: DataFrame) -> DataFrame:
+    """Counts over the sets (marital status, gender), (income) and the grand total."""
     keys = ["maritalstatus", "gender", "yearlyincome"]
     sets = [["maritalstatus", "gender"], ["yearlyincome"], []]
     return grouping_sets_agg(rows, keys, sets, [_count()], with_id=False)
 
 
 def survey_sets_mg_ye_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts over the sets (marital status, gender), (income, education) and the grand total."""
+    return survey_sets_mg_ye_counts_of(survey_rows(spark, root))
+
+
+def survey_sets_mg_ye_counts_of(rows: DataFrame) -> DataFrame:
     """Counts over the sets (marital status, gender), (income, education) and the grand total."""
     sets = [["maritalstatus", "gender"], ["yearlyincome", "education"], []]
-    return grouping_sets_agg(survey_rows(spark, root), MGYE, sets, [_count()], with_id=False)
+    return grouping_sets_agg(rows, MGYE, sets, [_count()], with_id=False)
 
 
 def survey_sets_counts_with_level(spark: SparkSession, root: str) -> DataFrame:
+    """Counts over (marital status, gender), (income, education) and the total, with grouping levels."""
+    return survey_sets_counts_with_level_of(survey_rows(spark, root))
+
+
+def survey_sets_counts_with_level_of(rows: DataFrame) -> DataFrame:
     """Counts over (marital status, gender), (income, education) and the total, with grouping levels."""
     sets = [["maritalstatus", "gender"], ["yearlyincome", "education"], []]
-    return grouping_sets_agg(survey_rows(spark, root), MGYE, sets, [_count()]).orderBy("grouping_id")
+    return grouping_sets_agg(rows, MGYE, sets, [_count()]).orderBy("grouping_id")
 
 
 def survey_ytd_sets_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases summed over (marital status, gender), (income, education) and the total, with levels."""
+    return survey_ytd_sets_sum_of(survey_rows(spark, root))
+
+
+def survey_ytd_sets_sum_of(rows: DataFrame) -> DataFrame:
     """Purchases summed over (marital status, gender), (income, education) and the total, with levels."""
     sets = [["maritalstatus", "gender"], ["yearlyincome", "education"], []]
-    return grouping_sets_agg(survey_rows(spark, root), MGYE, sets, [_sum()])
+    return grouping_sets_agg(rows, MGYE, sets, [_sum()])
 
 
 def survey_ytd_prefix_sets_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases summed over the five prefixes of (marital status, gender, income, education)."""
+    return survey_ytd_prefix_sets_sum_of(survey_rows(spark, root))
+
+
+def survey_ytd_prefix_sets_sum_of(rows: DataFrame) -> DataFrame:
     """Purchases summed over the five prefixes of (marital status, gender, income, education)."""
     sets = [MGYE[:i] for i in range(len(MGYE), -1, -1)]
-    return grouping_sets_agg(survey_rows(spark, root), MGYE, sets, [_sum()])
+    return grouping_sets_agg(rows, MGYE, sets, [_sum()])
 
 
 def survey_ytd_rollup_income_education(spark: SparkSession, root: str) -> DataFrame:
     """Purchase subtotals rolled up over income band and education."""
-    return rollup_agg(survey_rows(spark, root), ["yearlyincome", "education"], [_sum()])
+    return survey_ytd_rollup_income_education_of(survey_rows(spark, root))
+
+
+def survey_ytd_rollup_income_education_of(rows: DataFrame) -> DataFrame:
+    """Purchase subtotals rolled up over income band and education."""
+    return rollup_agg(rows, ["yearlyincome", "education"], [_sum()])
 
 
 def survey_ytd_rollup_income_education_gender(spark: SparkSession, root: str) -> DataFrame:
     """Purchase subtotals rolled up over income band, education and gender."""
-    return rollup_agg(survey_rows(spark, root), ["yearlyincome", "education", "gender"], [_sum()])
+    return survey_ytd_rollup_income_education_gender_of(survey_rows(spark, root))
+
+
+def survey_ytd_rollup_income_education_gender_of(rows: DataFrame) -> DataFrame:
+    """Purchase subtotals rolled up over income band, education and gender."""
+    return rollup_agg(rows, ["yearlyincome", "education", "gender"], [_sum()])
 
 
 def survey_ytd_cube_income_education(spark: SparkSession, root: str) -> DataFrame:
     """Purchases summed over every subset of income band and education."""
-    return cube_agg(survey_rows(spark, root), ["yearlyincome", "education"], [_sum()])
+    return survey_ytd_cube_income_education_of(survey_rows(spark, root))
+
+
+def survey_ytd_cube_income_education_of(rows: DataFrame) -> DataFrame:
+    """Purchases summed over every subset of income band and education."""
+    return cube_agg(rows, ["yearlyincome", "education"], [_sum()])
 
 
 def survey_ytd_cube_income_education_marital(spark: SparkSession, root: str) -> DataFrame:
     """Purchases summed over every subset of income band, education and marital status."""
-    return cube_agg(survey_rows(spark, root), ["yearlyincome", "education", "maritalstatus"], [_sum()])
+    return survey_ytd_cube_income_education_marital_of(survey_rows(spark, root))
+
+
+def survey_ytd_cube_income_education_marital_of(rows: DataFrame) -> DataFrame:
+    """Purchases summed over every subset of income band, education and marital status."""
+    return cube_agg(rows, ["yearlyincome", "education", "maritalstatus"], [_sum()])
 
 
 # Ranking and shares of the grand total.
@@ -250,7 +318,12 @@ def survey_ytd_cube_income_education_marital(spark: SparkSession, root: str) ->
 
 def survey_ytd_rank_family(spark: SparkSession, root: str) -> DataFrame:
     """Rank, dense rank, cumulative distribution and percent rank of purchases per income band."""
-    rows = survey_rows(spark, root).select("customerid", "yearlyincome", YTD)
+    return survey_ytd_rank_family_of(survey_rows(spark, root))
+
+
+def survey_ytd_rank_family_of(rows: DataFrame) -> DataFrame:
+    """Rank, dense rank, cumulative distribution and percent rank of purchases per income band."""
+    rows = rows.select("customerid", "yearlyincome", YTD)
     return rank_family(rows, ["yearlyincome"], YTD, descending=True)
 
 
@@ -278,22 +351,78 @@ def share_by_segment(rows: DataFrame, segment: list[str], measure: str = YTD) ->
 
 def survey_ytd_share_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's purchases as a fraction of all customers' purchases."""
-    return shares(survey_rows(spark, root), ["customerid"], "percentage")
+    return survey_ytd_share_per_customer_of(survey_rows(spark, root))
+
+
+def survey_ytd_share_per_customer_of(rows: DataFrame) -> DataFrame:
+    """Each customer's purchases as a fraction of all customers' purchases."""
+    return shares(rows, ["customerid"], "percentage")
 
 
 def survey_ytd_share_gender_income(spark: SparkSession, root: str) -> DataFrame:
     """Share of all purchases per gender and income band, sorted by share."""
-    return share_by_segment(survey_rows(spark, root), ["gender", "yearlyincome"]).orderBy("percentage_of_purchase")
+    return survey_ytd_share_gender_income_of(survey_rows(spark, root))
+
+
+def survey_ytd_share_gender_income_of(rows: DataFrame) -> DataFrame:
+    """Share of all purchases per gender and income band, sorted by share."""
+    return share_by_segment(rows, ["gender", "yearlyincome"]).orderBy("percentage_of_purchase")
 
 
 def survey_ytd_share_marital_income_education(spark: SparkSession, root: str) -> DataFrame:
     """Share of all purchases per marital status, income band and education."""
-    return share_by_segment(survey_rows(spark, root), ["maritalstatus", "yearlyincome", "education"])
+    return survey_ytd_share_marital_income_education_of(survey_rows(spark, root))
+
+
+def survey_ytd_share_marital_income_education_of(rows: DataFrame) -> DataFrame:
+    """Share of all purchases per marital status, income band and education."""
+    return share_by_segment(rows, ["maritalstatus", "yearlyincome", "education"])
 
 
 def survey_ytd_share_marital_gender_income(spark: SparkSession, root: str) -> DataFrame:
     """Share of all purchases per marital status, gender and income band."""
-    return share_by_segment(survey_rows(spark, root), ["maritalstatus", "gender", "yearlyincome"])
+    return survey_ytd_share_marital_gender_income_of(survey_rows(spark, root))
+
+
+def survey_ytd_share_marital_gender_income_of(rows: DataFrame) -> DataFrame:
+    """Share of all purchases per marital status, gender and income band."""
+    return share_by_segment(rows, ["maritalstatus", "gender", "yearlyincome"])
+
+
+def report_builders():
+    """Every demographic report as a function of the typed survey rows, by name."""
+    return {
+        "survey_row_count": survey_row_count_of,
+        "survey_gender_counts": survey_gender_counts_of,
+        "survey_marital_gender_counts": survey_marital_gender_counts_of,
+        "survey_gender_income_counts": survey_gender_income_counts_of,
+        "survey_marital_gender_income_counts": survey_marital_gender_income_counts_of,
+        "survey_sets_mg_y_counts": survey_sets_mg_y_counts_of,
+        "survey_sets_mg_ye_counts": survey_sets_mg_ye_counts_of,
+        "survey_sets_counts_with_level": survey_sets_counts_with_level_of,
+        "survey_ytd_sets_sum": survey_ytd_sets_sum_of,
+        "survey_ytd_prefix_sets_sum": survey_ytd_prefix_sets_sum_of,
+        "survey_ytd_rollup_income_education": survey_ytd_rollup_income_education_of,
+        "survey_ytd_rollup_income_education_gender": survey_ytd_rollup_income_education_gender_of,
+        "survey_ytd_cube_income_education": survey_ytd_cube_income_education_of,
+        "survey_ytd_cube_income_education_marital": survey_ytd_cube_income_education_marital_of,
+        "survey_ytd_rank_family": survey_ytd_rank_family_of,
+        "survey_ytd_share_per_customer": survey_ytd_share_per_customer_of,
+        "survey_ytd_share_gender_income": survey_ytd_share_gender_income_of,
+        "survey_ytd_share_marital_income_education": survey_ytd_share_marital_income_education_of,
+        "survey_ytd_share_marital_gender_income": survey_ytd_share_marital_gender_income_of,
+    }
+
+
+def write_reports(typed: DataFrame, folder: str) -> None:
+    """Write every report from one typed survey table (for example the stored
+    output of the import job), so the XML is parsed once for all reports."""
+    rows = typed.persist()
+    try:
+        for name, build in report_builders().items():
+            build(rows).write.mode("overwrite").parquet(f"{folder}/{name}")
+    finally:
+        rows.unpersist()
 
 
 # DuckDB statements over the same tables. DuckDB has no XML reader, so each

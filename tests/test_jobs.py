@@ -54,3 +54,14 @@ def test_command_line_runner_writes_a_query(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "top_paths")
     main(["weblogs.weblog_top_paths", data_root("sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() == 5
+
+
+def test_reports_from_one_typed_table(spark):
+    root = data_root("sf0.001")
+    folder = tempfile.mkdtemp(prefix="reports-")
+    typed = demographics.survey_rows(spark, root)
+    demographics.write_reports(typed, folder)
+    for name in ["survey_gender_counts", "survey_ytd_cube_income_education", "survey_ytd_share_per_customer"]:
+        written = spark.read.parquet(os.path.join(folder, name))
+        direct = getattr(demographics, name)(spark, root)
+        assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
