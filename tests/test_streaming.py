@@ -105,3 +105,23 @@ def test_orders_flow_reruns_replace_batch_totals(spark):
     assert first == [("Same Name", "11.75")]
     orders_flow(spark, landing, out, batches=["202401010000"])
     assert spark.read.parquet(path).count() == 1
+
+
+def test_live_counts_refresh_on_a_timer(spark):
+    from ridgeline.streaming.weblogs import keep_counts_current
+
+    base = tempfile.mkdtemp(prefix="timer-")
+    topic = os.path.join(base, "topic")
+    # Messages made up for the test.
+    _write_topic(spark, topic, "p1", [(1, "weblogs", b"0,h,1709252439,GET,/a,200,1")])
+    store = KeyedStore(base + "/counts", ["hour", "response"])
+    stream = topic_stream(spark, "parquet", path=topic)
+    query = keep_counts_current(stream, store, base + "/ckpt", {"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert [r["count"] for r in store.read(spark).collect()] == [1]
+        _write_topic(spark, topic, "p2", [(2, "weblogs", b"0,h,1709252440,GET,/a,200,1")])
+        query.processAllAvailable()
+        assert [r["count"] for r in store.read(spark).collect()] == [2]
+    finally:
+        query.stop()
