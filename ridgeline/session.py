@@ -29,6 +29,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session sharing ``spark``'s context and settings, with ``partitions`` shuffle partitions.
+
+    A streaming aggregation fixes its state partition count when it first
+    starts; building it in such a session sizes the state to the number of
+    groups it keeps rather than to the batch jobs' shuffle setting.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    configure(session)
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return session
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job outputs, checkpoints and state."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
