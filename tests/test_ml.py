@@ -1,6 +1,7 @@
 """Scaling, components and clustering checked with NumPy."""
 
 import numpy as np
+import pytest
 
 from ridgeline.plans import tracks
 from tests.compare import data_root
@@ -13,8 +14,9 @@ def scaled_numpy(x):
     return z
 
 
-def test_clustering_job_laws(spark):
-    out = tracks.tracks_clustering(spark, data_root("sf0.01")).toPandas()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_clustering_job_laws(spark, scale):
+    out = tracks.tracks_clustering(spark, data_root(scale)).toPandas()
     x = out[tracks.FEATURE_COLUMNS].to_numpy(float)
     z = scaled_numpy(x)
     labels = out["cluster"].to_numpy()

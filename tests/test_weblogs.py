@@ -1,5 +1,6 @@
 """Web log estimates and stores checked against exact computations."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.plans import weblog_streams, weblogs
@@ -13,8 +14,9 @@ def exact_hosts(spark, root):
     return {r.day: r.n for r in counted.agg(F.count_distinct("host").alias("n")).collect()}
 
 
-def test_unique_host_estimates_within_bounds(spark):
-    root = data_root("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unique_host_estimates_within_bounds(spark, scale):
+    root = data_root(scale)
     exact = exact_hosts(spark, root)
     batch = {r.day: r.approx_hosts for r in weblogs.weblog_unique_hosts_approx(spark, root).collect()}
     live = {r.day: r.approx_hosts for r in weblog_streams.weblog_unique_hosts_live(spark, root).collect()}
