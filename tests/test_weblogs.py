@@ -26,15 +26,17 @@ def test_unique_host_estimates_within_bounds(spark, scale):
         assert live[day] == batch[day]
 
 
-def test_fanout_cold_rows_equal_split_rows(spark):
-    root = data_root("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_fanout_cold_rows_equal_split_rows(spark, scale):
+    root = data_root(scale)
     cold = weblog_streams.weblog_stream_fanout(spark, root).drop("time_added")
     split = weblogs.weblog_message_split(spark, root)
     assert sorted(map(tuple, cold.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
 
 
-def test_hot_store_holds_one_row_per_key(spark):
-    root = data_root("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_hot_store_holds_one_row_per_key(spark, scale):
+    root = data_root(scale)
     hot = weblog_streams.weblog_hot_store_upsert(spark, root)
     keys = ["host", "time", "method", "url"]
     assert hot.count() == hot.select(*keys).distinct().count()
