@@ -42,3 +42,14 @@ def test_hot_store_holds_one_row_per_key(spark, scale):
     assert hot.count() == hot.select(*keys).distinct().count()
     split = weblogs.weblog_message_split(spark, root)
     assert hot.select(*keys).distinct().count() == split.select(*keys).distinct().count()
+
+
+def test_cold_store_is_written_only_when_absent(spark):
+    import os
+    import tempfile
+
+    root = data_root("sf0.001")
+    base = tempfile.mkdtemp(prefix="cold-")
+    first = weblog_streams.cold_store_rows(spark, root, os.path.join(base, "cold"))
+    again = weblog_streams.cold_store_rows(spark, root, os.path.join(base, "cold"))
+    assert first.count() == again.count() == weblogs.weblog_message_split(spark, root).count()
