@@ -65,3 +65,13 @@ def test_reports_from_one_typed_table(spark):
         written = spark.read.parquet(os.path.join(folder, name))
         direct = getattr(demographics, name)(spark, root)
         assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
+
+
+def test_session_clone_keeps_settings(spark):
+    from ridgeline.session import shared_dir, with_shuffle_partitions
+
+    clone = with_shuffle_partitions(spark, 3)
+    assert clone.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert clone.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert shared_dir(clone) == shared_dir(spark)
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
