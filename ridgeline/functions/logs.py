@@ -94,9 +94,14 @@ def url_extension(url: Column) -> Column:
     return F.coalesce(F.get(F.split(url, r"\.", -1), 1), F.lit("None"))
 
 
+# Epoch seconds of the years 1 to 9999, the times that can be formatted.
+EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
 def epoch_bucket(epoch_text: Column, pattern: str) -> Column:
-    """Epoch-second text formatted in the session time zone; null when not an integer."""
-    return F.date_format(F.timestamp_seconds(epoch_text.try_cast("bigint")), pattern)
+    """Epoch-second text formatted in the session time zone; null when not an integer of the years 1 to 9999."""
+    seconds = epoch_text.try_cast("bigint")
+    return F.date_format(F.when(seconds.between(*EPOCH_SECONDS), F.timestamp_seconds(seconds)), pattern)
 
 
 def response_is(response: Column, code: int) -> Column:

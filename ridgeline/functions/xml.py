@@ -1,10 +1,9 @@
 """Shredding of XML documents held in a text column.
 
-``from_xml`` parses each document against a fixed schema of text fields.
-Namespace prefixes are removed from tag names first, so elements match by
-local name whatever their namespace. A null or malformed document yields a
-struct of nulls and never fails the job, and surrounding spaces inside an
-element's text are preserved.
+``from_xml`` parses each document against a fixed schema of text fields,
+matching elements by local name whatever their namespace. A null or malformed
+document yields a struct of nulls and never fails the job, and surrounding
+spaces inside an element's text are preserved.
 """
 
 from __future__ import annotations
@@ -14,20 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Removes the ``prefix:`` part of opening and closing tag names.
-_TAG_PREFIX = r"<(/?)[A-Za-z_][\w.\-]*:"
-
-
-def local_names(xml: Column) -> Column:
-    """The document with namespace prefixes dropped from tag names."""
-    return F.regexp_replace(xml, _TAG_PREFIX, "<$1")
+# One root element and nothing but white space, comments and instructions around
+# it. The root's name must not recur inside it.
+_ONE_ROOT = (
+    r"(?s)^(?:\s|<\?.*?\?>|<!--.*?-->)*<([A-Za-z_][\w:.\-]*)(?:\s[^>]*)?>(?>.*?</\1\s*>)(?:\s|<\?.*?\?>|<!--.*?-->)*$"
+)
 
 
 def shred_xml(xml: Column, fields: Sequence[str]) -> Column:
     """Struct of the root's child elements ``fields`` as text (missing ones null)."""
     schema = ", ".join(f"`{f}` string" for f in fields)
     options = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"}
-    return F.from_xml(local_names(xml), schema, options)
+    return F.from_xml(F.when(xml.rlike(_ONE_ROOT), xml), schema, options)
 
 
 def date_prefix(text: Column) -> Column:

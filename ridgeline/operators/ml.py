@@ -28,10 +28,15 @@ def drop_null_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def column_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """Mean and population standard deviation of each column, in one pass."""
+    """Mean and population standard deviation of each column, in one pass.
+
+    The deviation of a column whose least and greatest values are equal is 0
+    exactly, whatever rounding leaves in the sums.
+    """
     aggs = []
     for c in columns:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
+        spread = F.when(F.min(c) == F.max(c), F.lit(0.0)).otherwise(F.stddev_pop(c))
+        aggs += [F.avg(c).alias(f"m_{c}"), spread.alias(f"s_{c}")]
     row = df.agg(*aggs).first()
     return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in columns}
 
@@ -109,6 +114,11 @@ def training_set(df: DataFrame) -> DataFrame:
     return data
 
 
+def _fit(data: DataFrame, k: int, max_iter: int, seed: int):
+    """One k-means fit on persisted vectors."""
+    return KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol="_features", predictionCol="_cluster").fit(data)
+
+
 def fit_kmeans(
     df: DataFrame, columns: Sequence[str], k: int, max_iter: int = 300, restarts: int = 10, seed: int = 0
 ):
@@ -121,10 +131,7 @@ def fit_kmeans(
 
     def fit(r: int):
         """One k-means fit with restart number ``r``."""
-        estimator = KMeans(
-            k=k, maxIter=max_iter, seed=seed + r, tol=0.0, featuresCol="_features", predictionCol="_cluster"
-        )
-        return estimator.fit(data)
+        return _fit(data, k, max_iter, seed + r)
 
     try:
         # Restarts are independent distributed jobs; submitting them together
@@ -172,14 +179,14 @@ def kmeans_elbow(
     the centres are the means of their rows, so the fit's training cost is
     that sum.
     """
-    data = training_set(df)
+    data = training_set(_vectors(df, columns).select(*columns, "_features"))
 
     def cost(k: int) -> tuple[int, float]:
         """Clustering cost for ``k`` clusters."""
         if k == 1:
             value = clustering_cost(data.withColumn("cluster", F.lit(0)), columns)
         else:
-            value = fit_kmeans(data, columns, k, 300, 1, seed).summary.trainingCost
+            value = _fit(data, k, 300, seed).summary.trainingCost
         # Twelve significant digits: summation order leaves noise only beyond them.
         return k, float(f"{value:.12g}")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.functions.records import one_json_object
 from ridgeline.operators.aggregates import count_by
 from ridgeline.session import configure, read_table, run_dir
 from ridgeline.sinks.files import parquet_overwrite
@@ -55,10 +56,8 @@ def parse_json_lines(lines: DataFrame, fields, value: str = "value") -> DataFram
     type. A value that does not fit its type is null on its own; only a line
     that is not a JSON object is invalid.
     """
-    schema = ", ".join(f"`{n}` string" for n, _ in fields) + ", `_corrupt_record` string"
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    rows = lines.select(F.from_json(F.col(value), schema, options).alias("_j"))
-    valid = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
+    rows = lines.select(one_json_object(F.col(value), [n for n, _ in fields]).alias("_j"))
+    valid = F.col("_j").isNotNull()
     typed = [_typed(F.col(f"_j.{n}"), t).alias(n) for n, t in fields]
     return rows.select(*typed, F.coalesce(valid, F.lit(False)).alias("_valid"))
 

@@ -45,13 +45,18 @@ def _sink(df: DataFrame, path: str, checkpoint: str, trigger: dict):
 
 
 def ingest_landed_files(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> dict:
-    """Ingest new landed files into ``out/orders_raw`` and ``out/customer_raw``.
+    """Ingest the new files of a landing folder; see ``ingest_lines``."""
+    return ingest_lines(landed_lines(spark, landing), out, trigger)
+
+
+def ingest_lines(lines: DataFrame, out: str, trigger: dict | None = None) -> dict:
+    """Ingest a stream of landed lines (``path``, ``value``) into ``out/orders_raw`` and ``out/customer_raw``.
 
     Lines keep their fields by position (quoted commas stay in one field);
     empty lines are skipped. Returns the two table locations.
     """
     trigger = trigger or {"availableNow": True}
-    tagged = tag_landed(landed_lines(spark, landing))
+    tagged = tag_landed(lines)
     orders_path, customers_path = out + "/orders_raw", out + "/customer_raw"
     queries = [
         _sink(parse_orders(tagged), orders_path, out + "/_checkpoints/orders_raw", trigger),
@@ -70,7 +75,11 @@ def orders_flow(spark: SparkSession, landing: str, out: str, batches: list[str]
     ``out/totals``, so rerunning a batch never adds to its totals. Returns the
     totals location.
     """
-    tables = ingest_landed_files(spark, landing, out)
+    return total_batches(spark, ingest_landed_files(spark, landing, out), out, batches)
+
+
+def total_batches(spark: SparkSession, tables: dict, out: str, batches: list[str] | None = None) -> str:
+    """Total the raw tables' finished orders per batch into ``out/totals``; see ``orders_flow``."""
     orders = spark.read.schema(raw_ddl(ORDER_FIELDS)).parquet(tables["orders"])
     customers = spark.read.schema(raw_ddl(CUSTOMER_FIELDS)).parquet(tables["customers"])
     if batches is not None:
@@ -78,5 +87,5 @@ def orders_flow(spark: SparkSession, landing: str, out: str, batches: list[str]
         customers = customers.where(F.col("batch_id").isin(batches))
     totals = order_totals(orders, customers, ["batch_id"])
     path = out + "/totals"
-    write_batch_totals(totals.select(*TOTALS_COLUMNS), path)
+    write_batch_totals(totals.select(*TOTALS_COLUMNS), path, batches)
     return path

@@ -26,14 +26,23 @@ STORED_SCHEMA = StructType(
 # The cold store read back by position with only the six message fields.
 COLD_READ_SCHEMA = StructType([StructField(n, StringType()) for n in MESSAGE_FIELDS])
 
+# The cold store keeps text exactly: spaces, quotes and line breaks. Rows end in a record separator.
+COLD_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"', "lineSep": "\u001e"}
+
 # Key of the hot serving store: one row per request.
 HOT_KEYS = ["host", "time", "method", "url"]
 
 
+# Where a message stands in its topic: columns of a stored topic, those of a broker, or else its text.
+ORDERS = (["publish_time", "msg_offset"], ["timestamp", "partition", "offset"], ["value"])
+
+
 def stored_rows(stream: DataFrame) -> DataFrame:
-    """Split web log messages plus their ingest time, in stored column order."""
-    rows = split_messages(topic_messages(stream, WEBLOG_TOPIC))
-    return rows.select(*MESSAGE_FIELDS, stamp_ingest().alias("time_added"), "extension")
+    """Split web log messages plus their ingest time, in stored column order, and their ``order`` in the topic."""
+    order = next(names for names in ORDERS if set(names) <= set(stream.columns))
+    messages = topic_messages(stream, WEBLOG_TOPIC).withColumn("order", F.struct(*order))
+    rows = split_messages(messages, keep=["order"])
+    return rows.select(*MESSAGE_FIELDS, stamp_ingest().alias("time_added"), "extension", "order")
 
 
 def fan_out(stream: DataFrame, hot: KeyedStore, cold_path: str, checkpoint: str, trigger: dict):
@@ -43,8 +52,8 @@ def fan_out(stream: DataFrame, hot: KeyedStore, cold_path: str, checkpoint: str,
         """Write one micro-batch to the hot store, then the cold store."""
         batch.persist()
         try:
-            hot.upsert(batch, epoch_id)
-            write_epoch(batch, cold_path, epoch_id, "csv")
+            hot.upsert(batch, epoch_id, order="order")
+            write_epoch(batch.drop("order"), cold_path, epoch_id, "csv", COLD_TEXT)
         finally:
             batch.unpersist()
 
@@ -60,9 +69,10 @@ def fan_out(stream: DataFrame, hot: KeyedStore, cold_path: str, checkpoint: str,
 def read_cold_store(spark: SparkSession, cold_path: str, schema: StructType = COLD_READ_SCHEMA) -> DataFrame:
     """Read the headerless cold CSV store by position, as a dashboard reads it.
 
-    Columns beyond ``schema`` are dropped, and an empty value reads as null.
+    Columns beyond ``schema`` are dropped, spaces around a value too, and an empty value reads as null.
     """
-    return read_epochs(spark, cold_path, "csv", schema=schema, options={"mode": "PERMISSIVE"})
+    rows = read_epochs(spark, cold_path, "csv", schema=schema, options=COLD_TEXT | {"mode": "PERMISSIVE"})
+    return rows.select(*(F.nullif(F.trim(c), F.lit("")).alias(c) for c in rows.columns))
 
 
 # Marks nulls when reading the cold store back exactly: no stored value equals it,
@@ -73,7 +83,7 @@ _NO_NULL_TEXT = "\u0000"
 
 def read_stored_rows(spark: SparkSession, cold_path: str) -> DataFrame:
     """Read every stored column of the cold store, keeping empty strings apart from nulls."""
-    return read_epochs(spark, cold_path, "csv", schema=STORED_SCHEMA, options={"nullValue": _NO_NULL_TEXT})
+    return read_epochs(spark, cold_path, "csv", schema=STORED_SCHEMA, options=COLD_TEXT | {"nullValue": _NO_NULL_TEXT})
 
 
 def hourly_response_counts(stream: DataFrame) -> DataFrame:
@@ -111,9 +121,13 @@ def keep_current(aggregated: DataFrame, store: KeyedStore, checkpoint: str, trig
     )
 
 
-def keep_counts_current(stream: DataFrame, store: KeyedStore, checkpoint: str, trigger: dict):
-    """Start the live-count query; each trigger upserts the changed counts into ``store``."""
-    return keep_current(hourly_response_counts(stream), store, checkpoint, trigger)
+# How often a deployed live-count job renews its counts.
+REFRESH = {"processingTime": "60 seconds"}
+
+
+def keep_counts_current(stream: DataFrame, store: KeyedStore, checkpoint: str, trigger: dict | None = None):
+    """Start the live-count query; each trigger (every 60 seconds by default) upserts the changed counts into ``store``."""
+    return keep_current(hourly_response_counts(stream), store, checkpoint, trigger or REFRESH)
 
 
 def run_fan_out(spark: SparkSession, stream: DataFrame, base: str, trigger: dict | None = None) -> dict:
