@@ -22,7 +22,7 @@ from ridgeline.llm.texts import mixed, text_chunks, word_bounds, word_hashes
 from ridgeline.session import read_table
 
 BACKOFF = 0.4
-BLOCK_DOCUMENTS = 1024
+BLOCK_DOCUMENTS = 2048
 
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 #: Stands for any word: its count is the number of words.
@@ -41,6 +41,19 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return word, owner, follows, mixed(word[follows - 1] * _PAIR + word[follows]) | np.uint64(1)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes together, then their second ones, and so on.
+
+    The high bytes of sorted hashes and of counts hardly change, so the shuffle compresses them away.
+    """
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _values(planes: bytes, kind: type) -> np.ndarray:
+    """The values of ``_planes``."""
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
 def _shard_bounds(keys: np.ndarray, bits: int) -> np.ndarray:
     """Where the sorted keys of each shard begin, and the end."""
     inner = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(0, np.uint64)
@@ -58,20 +71,20 @@ def _explode(block: int, rows: pa.Table, bits: int) -> pa.Table:
         {
             "block": pa.array([block] * len(shards), pa.int64()),
             "shard": pa.array(shards, pa.int64()),
-            "keys": pa.array([keys[at[k] : at[k + 1]].tobytes() for k in shards], pa.binary()),
-            "counts": pa.array([counts[at[k] : at[k + 1]].tobytes() for k in shards], pa.binary()),
+            "keys": pa.array([_planes(keys[at[k] : at[k + 1]]) for k in shards], pa.binary()),
+            "counts": pa.array([_planes(counts[at[k] : at[k + 1]]) for k in shards], pa.binary()),
         }
     )
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
     """For one shard, the corpus totals of each block's n-grams."""
-    parts = [np.frombuffer(x, np.uint64) for x in rows["keys"].to_pylist()]
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int64)
+    parts = [_values(x, np.uint64) for x in rows["keys"].to_pylist()]
+    counts = np.concatenate([_values(x, np.int64) for x in rows["counts"].to_pylist()])
     _, place = np.unique(np.concatenate(parts), return_inverse=True)
     totals = np.bincount(place, weights=counts).astype(np.int64)[place]
     ends = np.cumsum([len(x) for x in parts])
-    found = [totals[e - len(x) : e].tobytes() for x, e in zip(parts, ends)]
+    found = [_planes(totals[e - len(x) : e]) for x, e in zip(parts, ends)]
     return pa.table({"block": rows["block"], "shard": rows["shard"], "totals": pa.array(found, pa.binary())})
 
 
@@ -87,7 +100,7 @@ def _score(rows: pa.Table, counted: pa.Table) -> pa.Table:
     keys, place = np.unique(np.concatenate([word, pair]), return_inverse=True)
     order = np.argsort(counted["shard"].to_numpy())
     joined = counted["totals"].to_pylist()
-    totals = np.frombuffer(b"".join(joined[k] for k in order), np.int64)
+    totals = np.concatenate([_values(joined[k], np.int64) for k in order])
     every, totals = int(totals[0]), totals[1:]
     at_word, at_pair = place[: len(word)], place[len(word) :]
     lengths = np.bincount(owner, minlength=len(rows))
