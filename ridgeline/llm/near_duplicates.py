@@ -96,8 +96,14 @@ def lookup_cells(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
-    """A bit for each of 2 to 4 times as many places as shingles: whether an odd number fell there."""
-    places = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    """A bit for each place that a hash can fall on: whether an odd number of shingles did.
+
+    There are twice as many places as the largest set has shingles in the last
+    band where the set is looked up.
+    """
+    size = len(shingles)
+    end = band_end(size)
+    places = 2 * (band_end(end + 1) if size * 4 // 3 > end else end)
     odd = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
@@ -133,63 +139,72 @@ def describe(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[
         )
 
 
-def differing_bits(one: np.ndarray, many: np.ndarray) -> np.ndarray:
-    """Hamming distance of a sketch to each row of ``many``, which are no longer than it.
+def folded(bits: list[bytes]) -> np.ndarray:
+    """Sketches as rows of one length, that of the shortest.
 
     A sketch folds to half its length by XOR of its halves, as places are
     taken from the low bits of the hash.
     """
-    while len(one) > many.shape[1]:
-        one = one[: len(one) // 2] ^ one[len(one) // 2 :]
-    return np.bitwise_count(many ^ one).sum(axis=1, dtype=np.int64)
+    width = min(map(len, bits)) // 8
+    rows = np.empty((len(bits), width), np.uint64)
+    for k, sketch in enumerate(bits):
+        row = np.frombuffer(sketch, np.uint64)
+        rows[k] = row if len(row) == width else np.bitwise_xor.reduce(row.reshape(-1, width))
+    return rows
 
 
-def close_pairs(sizes: np.ndarray, bits: list[np.ndarray], labels: np.ndarray | None) -> Iterator[tuple[int, int]]:
+def close_pairs(sizes: np.ndarray, bits: np.ndarray, labels: np.ndarray | None) -> Iterator[tuple[int, int]]:
     """Pairs (by position) whose sizes and sketches allow a link.
 
     Without labels each member is paired with the first member it is close to
-    that is itself close to none before it, at most one pair a member. With
-    labels all close pairs of different labels are given. Members come from
-    the largest set to the smallest.
+    that has no such partner itself, at most one pair a member. With labels all
+    close pairs of different labels are given.
     """
-    widths = np.array([len(b) for b in bits])
-    stacked = {int(w): (np.flatnonzero(widths == w), np.stack([b for b in bits if len(b) == w])) for w in np.unique(widths)}
     free = np.ones(len(sizes), bool)
-    for i in range(len(sizes)):
-        if labels is None and not free[i]:
-            continue
-        free[i] = False
-        for width, (rows, sketches) in stacked.items():
-            if width > widths[i]:
-                continue
-            fit = (rows != i) & (4 * np.minimum(sizes[rows], sizes[i]) >= 3 * np.maximum(sizes[rows], sizes[i]))
-            fit &= free[rows] if labels is None else (labels[rows] != labels[i]) & (rows > i)
-            at = np.flatnonzero(fit)
-            if len(at):
-                near = differing_bits(bits[i], sketches[at]) * 7 <= sizes[rows[at]] + sizes[i]
-                for j in rows[at[near]]:
-                    free[j] = False
-                    yield i, int(j)
+    step = max(1, (1 << 20) // bits.size)
+    for first in range(0, len(sizes), step):
+        own = slice(first, first + step)
+        differ = np.bitwise_count(bits[own, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
+        close = 7 * differ <= sizes[own, None] + sizes
+        close &= 4 * np.minimum(sizes[own, None], sizes) >= 3 * np.maximum(sizes[own, None], sizes)
+        close &= np.arange(len(sizes)) > np.arange(first, first + len(close))[:, None]
+        if labels is not None:
+            close &= labels[own, None] != labels
+        for i in np.flatnonzero(close.any(axis=1)):
+            if labels is not None or free[first + i]:
+                others = np.flatnonzero(close[i] if labels is not None else close[i] & free)
+                free[others] = False
+                yield from ((int(first + i), int(j)) for j in others)
+
+
+GROUP = ["least", "members", "part", "other"]
 
 
 def pairs_in_groups(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator[pa.RecordBatch]:
-    """``close_pairs`` of each group of members, from rows in the order of their group."""
+    """``close_pairs`` of each group of members, from rows in the order of their group.
+
+    Groups with the same least member often share others too; their pairs are given once.
+    """
+    given: set[tuple[int, int]] = set()
+    least = None
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
-        order = np.argsort(-rows["n_shingles"].to_numpy(), kind="stable")
-        ids, sizes = rows["set_id"].to_numpy()[order], rows["n_shingles"].to_numpy()[order]
-        labels = rows["label"].to_numpy()[order] if across else None
-        raw = rows["bits"].to_pylist()
-        found = close_pairs(sizes, [np.frombuffer(raw[k], np.uint64) for k in order], labels)
-        found = np.array([x for x in found], np.int64).reshape(-1, 2)
-        a, b = ids[found[:, 0]], ids[found[:, 1]]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        nonlocal least
+        if rows["least"][0].as_py() != least:
+            least = rows["least"][0].as_py()
+            given.clear()
+        ids, sizes = rows["set_id"].to_numpy(), rows["n_shingles"].to_numpy()
+        labels = rows["label"].to_numpy() if across else None
+        found = close_pairs(sizes, folded(rows["bits"].to_pylist()), labels)
+        named = {(min(x, y), max(x, y)) for x, y in ((int(ids[i]), int(ids[j])) for i, j in found)} - given
+        given.update(named)
+        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in named], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     held = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
-        rows = rows if held is None else pa.concat_tables([held, rows])
-        keys = np.stack([rows[k].to_numpy() for k in ("members", "part", "other")])
+        rows = rows if held is None else pa.concat_tables([held, rows]).combine_chunks()
+        keys = np.stack([rows[k].to_numpy() for k in GROUP])
         starts = np.flatnonzero(np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(axis=0))))
         for first, last in zip(starts[:-1], starts[1:]):
             yield pairs(rows.slice(first, last - first))
@@ -220,8 +235,8 @@ def common_shingles(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> np.
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def _close(members: DataFrame, across: bool) -> DataFrame:
-    """Pairs of sets to verify, from (members, set_id, n_members, n_shingles, bits[, label]) rows.
+def _close(members: DataFrame, sketches: DataFrame, across: bool) -> DataFrame:
+    """Pairs of sets to verify, from (least, members, set_id, n_members[, label]) rows and each set's sketch.
 
     Large groups are cut into parts, and each two parts are compared apart.
     """
@@ -229,8 +244,8 @@ def _close(members: DataFrame, across: bool) -> DataFrame:
     own = F.pmod(F.xxhash64("set_id"), parts).cast("int")
     dealt = members.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
     dealt = dealt.withColumn("part", F.least("own", "with")).withColumn("other", F.greatest("own", "with")).drop("own", "with")
-    keys = ["members", "part", "other"]
-    ordered = dealt.repartition(*keys).sortWithinPartitions(*keys)
+    dealt = dealt.join(sketches.select("set_id", "n_shingles", "bits"), "set_id").drop("n_members")
+    ordered = dealt.repartition("least", "part", "other").sortWithinPartitions(*GROUP, F.desc("n_shingles"), "set_id")
     return ordered.mapInArrow(lambda batches: pairs_in_groups(batches, across), "a long, b long").distinct()
 
 
@@ -251,6 +266,12 @@ def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFr
     return both.where(100 * shared >= 75 * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """The group of each document under links of shingle similarity 3/4 or more.
 
@@ -273,11 +294,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{work}/{name}")
 
     columns = "doc_id long, n_shingles long, set_id long, cells array<long>, bits binary"
-    table = stored(documents.mapInArrow(lambda batches: describe(batches, common), columns), "sets")
-    sets = table.where("bits is not null").select("set_id", "doc_id", "n_shingles", "bits").dropDuplicates(["set_id"])
+    sketched = stored(documents.mapInArrow(lambda batches: describe(batches, common), columns), "sketched")
+    table = stored(sketched.drop("cells"), "sets")
+    sets = table.where("bits is not null").dropDuplicates(["set_id"])
 
     same = Window.partitionBy("cell")
-    cells = table.where("cells is not null").select("set_id", F.explode("cells").alias("cell"))
+    cells = sketched.where("cells is not null").select("set_id", F.explode("cells").alias("cell"))
     met = cells.select(
         "set_id",
         F.min("set_id").over(same).alias("least"),
@@ -286,14 +308,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("set_id")).over(same).alias("who"),
     ).where("least < most")
     # Most groups hold the same members as many others: one of each is enough.
-    met = met.select(F.xxhash64("who", "n_members").alias("members"), "set_id", "n_members").dropDuplicates(["members", "set_id"])
-    members = stored(met.join(sets.drop("doc_id"), "set_id"), "members")
+    met = met.select(F.xxhash64("who", "n_members").alias("members"), "set_id", "n_members", "least").dropDuplicates(["members", "set_id"])
+    members = stored(met, "members")
+    _remove(spark, f"{work}/sketched")  # the cells take as much room as the texts and are done with
 
-    links = stored(_verified(_close(members, across=False), documents, sets), "links")
+    pairs = stored(_close(members, sets, across=False), "pairs")
+    links = stored(_verified(pairs, documents, sets), "links")
     labels = connected_components(links)
     labelled = members.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     split = labelled.groupBy("members").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    more = stored(_verified(_close(labelled.join(split, "members", "left_semi"), across=True), documents, sets), "more-links")
+    pairs = stored(_close(labelled.join(split, "members", "left_semi"), sets, across=True), "more-pairs")
+    more = stored(_verified(pairs, documents, sets), "more-links")
     if more.head(1):
         labels = connected_components(links.union(more))
 
