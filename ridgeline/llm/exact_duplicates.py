@@ -113,7 +113,9 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``keep_id`` (the least ``doc_id`` of the equal texts),
     ``group_size``, ``kept`` and ``text_sha256`` (of the normalised text). A
-    missing text counts as empty. Other columns of ``documents`` are not read.
+    missing text counts as empty. Rows that repeat both id and text are the same
+    document and are kept or not together. A row without an id is kept only
+    where no row with an id has its text. Other columns of ``documents`` are not read.
     """
     spark = documents.sparkSession
     repeated = spark.sparkContext.broadcast(repeated_bitmap(documents.select("text")))
@@ -127,7 +129,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     groups = (
         marked.where("bytes is not null")
         .groupBy("bytes")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("doc_id").alias("group_size"), F.first("text_sha256").alias("text_sha256"))
+        .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"), F.first("text_sha256").alias("text_sha256"))
         .where("group_size > 1")
         .drop("bytes")
     )
@@ -137,7 +139,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         "doc_id",
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (keep == F.col("doc_id")).alias("kept"),
+        keep.eqNullSafe(F.col("doc_id")).alias("kept"),
         "text_sha256",
     )
 

@@ -93,15 +93,19 @@ def schedule(targets: DataFrame) -> DataFrame:
 
 
 def placed(sizes: DataFrame) -> DataFrame:
-    """Add ``start``: where each document begins among the words of its source, in shuffled order."""
+    """Add ``start``: where each document begins among the words of its source, in shuffled order.
+
+    ``lane`` and ``place`` tell the rows of a source apart, also those that share an id.
+    """
     mark = F.xxhash64("doc_id", F.lit("mix"))
     lanes = sizes.withColumn("mark", mark).withColumn("lane", F.pmod(F.shiftrightunsigned("mark", 20), F.lit(_LANES)))
     totals = lanes.groupBy("source_no", "lane").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source_no").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("source_no", "lane", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
-    ahead = Window.partitionBy("source_no", "lane").orderBy("mark", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    local = lanes.withColumn("ahead", F.coalesce(F.sum("size").over(ahead), F.lit(0)))
-    return local.join(totals, ["source_no", "lane"]).withColumn("start", F.col("before") + F.col("ahead")).drop("mark", "lane", "before", "ahead")
+    order = Window.partitionBy("source_no", "lane").orderBy("mark", "doc_id", "size")
+    ahead = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    local = lanes.withColumn("ahead", F.coalesce(ahead, F.lit(0))).withColumn("place", F.row_number().over(order))
+    return local.join(totals, ["source_no", "lane"]).withColumn("start", F.col("before") + F.col("ahead")).drop("mark", "before", "ahead")
 
 
 def mix(documents: DataFrame) -> DataFrame:
@@ -109,7 +113,8 @@ def mix(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``size`` (words, 0 for a missing text), ``source_size``,
     ``target`` (of its source) and ``taken``, which counts repeats and is at
-    most ``MOST_REPEATS`` times ``size``. Reruns give the same mix.
+    most ``MOST_REPEATS`` times ``size``. Reruns give the same mix. Every row of
+    ``documents`` has a row, also where an id is missing or repeated.
     """
     spark = documents.sparkSession
     work = run_dir(spark, "mix")
@@ -123,7 +128,7 @@ def mix(documents: DataFrame) -> DataFrame:
     pieces = laid.withColumn("long", long).withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))
     inside = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("long")) - F.greatest("start", F.col("block") * F.col("long"))
     taken = pieces.join(schedule(targets), ["source_no", "block"], "left").withColumn("taken", F.coalesce(inside * F.col("times"), F.lit(0)))
-    found = taken.groupBy("doc_id", "size", "source_size", "target").agg(F.sum("taken").cast("long").alias("taken"))
+    found = taken.groupBy("source_no", "lane", "place", "doc_id", "size", "source_size", "target").agg(F.sum("taken").cast("long").alias("taken"))
     return found.select("doc_id", "size", "source_size", "target", "taken")
 
 

@@ -108,23 +108,30 @@ def parity_bits(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
 
+def set_identity(shingles: np.ndarray) -> int:
+    """A hash of the whole set."""
+    return int(mixed(mixed(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
 def describe(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Size, identity and sketches of each document's set, from (doc_id, text) batches.
 
     Documents with equal sets share ``set_id``; sketches are given once per set
-    and task, so copies are not looked up again and again.
+    and task, so copies are not looked up again and again, and only for
+    documents with an id, by which their texts can be found again.
     """
     seen: set[int] = set()
     for batch in batches:
         sizes, ids, cells, bits = [], [], [], []
-        for shingles in shingle_sets(batch.column("text")):
+        for doc, shingles in zip(batch.column("doc_id"), shingle_sets(batch.column("text"))):
             sizes.append(len(shingles))
             if not len(shingles):
                 ids.append(None), cells.append(None), bits.append(None)
                 continue
-            ids.append(int(mixed(mixed(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]))
-            new = ids[-1] not in seen
-            seen.add(ids[-1])
+            ids.append(set_identity(shingles))
+            new = doc.is_valid and ids[-1] not in seen
+            if new:
+                seen.add(ids[-1])
             cells.append(lookup_cells(shingles, common).view(np.int64) if new else None)
             bits.append(parity_bits(shingles) if new else None)
         yield pa.RecordBatch.from_arrays(
@@ -256,8 +263,11 @@ def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFr
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([x.view(np.int64) for x in shingle_sets(batch.column("text"))], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), found], ["set_id", "shingles"])
+            both = zip(batch.column("set_id").to_pylist(), shingle_sets(batch.column("text")))
+            # Where several texts share an id, only that of the set counts.
+            own = [(k, x.view(np.int64)) for k, x in both if len(x) and set_identity(x) == k]
+            columns = [pa.array([k for k, _ in own], pa.int64()), pa.array([x for _, x in own], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles"])
 
     texts = join_checked(documents.select("doc_id", "text"), asked, "doc_id").select("set_id", "text")
     spelt = texts.mapInArrow(spell, "set_id long, shingles array<long>")
@@ -277,7 +287,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     ``doc_id`` reachable over links. Documents without words, or without text,
-    have no shingles and stay alone. Other columns of ``documents`` are not read.
+    have no shingles and stay alone. Rows may repeat, and texts may share an id;
+    each row has a result. A row without an id is in the group of those that
+    have its very shingles, else its ``component_id`` is null. Other columns of
+    ``documents`` are not read.
 
     Sets that share a lookup cell form groups. A first pass pairs each member
     with one it is close to, a second pass pairs close members that are not yet

@@ -76,6 +76,18 @@ def test_exact_duplicates_equal_grouping_by_text(documents):
     assert {tuple(r) for r in exact_duplicates(documents).collect()} == expected
 
 
+def test_missing_and_repeated_ids(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    near, other = text + " end", "something else"
+    rows = [(None, text), (8, text), (3, near), (3, other), (3, other), (9, other), (None, "alone")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = sorted((tuple(r)[::2] for r in near_duplicates(documents).collect()), key=str)
+    assert found == sorted([(None, 3), (8, 3), (3, 3), (3, 3), (3, 3), (9, 3), (None, None)], key=str)
+    found = sorted(((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates(documents).collect()), key=str)
+    expected = [(None, 8, 2, False), (8, 8, 2, True), (3, 3, 1, True), (3, 3, 3, True), (3, 3, 3, True), (9, 3, 3, False), (None, None, 1, True)]
+    assert found == sorted(expected, key=str)
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).collect() == []
