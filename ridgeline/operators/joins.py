@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a lookup may have and still be broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+# Largest size of such a lookup, as the bytes of its rows in JSON.
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    Counting stops early: only ``max_rows + 1`` rows are ever requested.
+    Counting stops early: only ``max_rows + 1`` rows are ever requested, and
+    bytes are added up only when there are few enough rows.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    if df.limit(max_rows + 1).count() > max_rows:
+        return False
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= max_bytes
 
 
 def join_checked(

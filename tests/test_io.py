@@ -145,3 +145,11 @@ def test_checked_join_broadcasts_only_small_lookups(spark):
     assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+
+def test_lookups_are_small_in_rows_and_bytes(spark):
+    from ridgeline.operators.joins import is_small
+
+    lookup = spark.createDataFrame([("a", "x" * 500), ("b", None)], "code string, name string")
+    assert is_small(lookup, max_rows=2) and is_small(lookup.where("false"))
+    assert not is_small(lookup, max_rows=1) and not is_small(lookup, max_bytes=400)
