@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.texts import SPACES
+from ridgeline.llm.texts import SPACES, bound_batches
 from ridgeline.session import read_table, run_dir
 
 QUOTIENT_BITS = 20
@@ -118,6 +118,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     where no row with an id has its text. Other columns of ``documents`` are not read.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     repeated = spark.sparkContext.broadcast(repeated_bitmap(documents.select("text")))
     work = run_dir(spark, "exact-duplicates")
     marked = documents.select("doc_id", "text").mapInArrow(

@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.llm.texts import bound_batches
 from ridgeline.session import read_table
 
 UNKNOWN = "und"
@@ -86,6 +87,7 @@ def train(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageModel
     Rows without a language are left out. What reaches the driver is one count
     for each language and bucket.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.where("lang is not null")
     share = min(1.0, limit / max(1, labelled.count()))
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
@@ -120,6 +122,7 @@ def identify(documents: DataFrame, model: LanguageModel, columns: list[str]) ->
 
     The whole of each text is read. Texts that are missing or hold no letter are ``und`` with score 0.
     """
+    bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.llm.texts import count_words
+from ridgeline.llm.texts import bound_batches, count_words
 
 
 def measure(documents: DataFrame, columns: list[str], fingerprint: bool = False) -> DataFrame:
@@ -28,6 +28,7 @@ def measure(documents: DataFrame, columns: list[str], fingerprint: bool = False)
                 found.append(pa.array([xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in words], pa.int64()))
             yield pa.RecordBatch.from_arrays(found, names)
 
+    bound_batches(documents.sparkSession)
     rows = documents.select(*columns, F.col("text").alias("_text"))
     kinds = rows.select(*columns).schema.add("size", "long")
     kinds = kinds.add("cluster", "long") if fingerprint else kinds

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.components import connected_components
-from ridgeline.llm.texts import mixed, text_chunks, word_bounds, word_hashes
+from ridgeline.llm.texts import bound_batches, mixed, text_chunks, word_bounds, word_hashes
 from ridgeline.operators.joins import join_checked
 from ridgeline.session import read_table, run_dir
 
@@ -298,6 +298,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     no link between components is left out.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     documents = documents.select("doc_id", "text")
     common = common_shingles(documents)
     work = run_dir(spark, "near-duplicates")

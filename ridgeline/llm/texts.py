@@ -12,10 +12,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SPACES = (9, 10, 11, 12, 13, 32)
 #: Texts are taken together until they reach this many bytes, so working arrays stay small.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
+
+#: Texts reach a Python worker in batches of about this many bytes, or one text if it is longer.
+BATCH_BYTES = 4 << 20
 
 _TEXT = pa.large_string()
 _IS_SPACE = np.zeros(256, bool)
@@ -30,6 +34,11 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of ``BATCH_BYTES``, so long texts don't add up in a worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection, so distinct values stay distinct)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
