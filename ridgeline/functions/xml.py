@@ -16,14 +16,26 @@ from pyspark.sql import functions as F
 # One root element and nothing but white space, comments and instructions around
 # it. The root's name must not recur inside it.
 _ONE_ROOT = (
-    r"(?s)^(?:\s|<\?.*?\?>|<!--.*?-->)*<([A-Za-z_][\w:.\-]*)(?:\s[^>]*)?>(?>.*?</\1\s*>)(?:\s|<\?.*?\?>|<!--.*?-->)*$"
+    r"(?s)^(?:\s|<\?.*?\?>|<!--.*?-->)*<([A-Za-z_][\w:.\-]*)(?:\s[^>]*)?(?:/>|>(?>.*?</\1\s*>))(?:\s|<\?.*?\?>|<!--.*?-->)*$"
 )
 
 
+MALFORMED = "_malformed"
+
+
 def shred_xml(xml: Column, fields: Sequence[str]) -> Column:
-    """Struct of the root's child elements ``fields`` as text (missing ones null)."""
-    schema = ", ".join(f"`{f}` string" for f in fields)
-    options = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"}
+    """Struct of the root's child elements ``fields`` as text (missing ones null).
+
+    The field ``MALFORMED`` holds the text of a document that breaks off; one
+    without a single root gives a null struct.
+    """
+    schema = ", ".join(f"`{f}` string" for f in [*fields, MALFORMED])
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": MALFORMED,
+        "ignoreSurroundingSpaces": "false",
+        "ignoreNamespace": "true",
+    }
     return F.from_xml(F.when(xml.rlike(_ONE_ROOT), xml), schema, options)
 
 

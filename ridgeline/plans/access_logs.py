@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.logs import ACCESS_FIELDS, parse_access_log
@@ -62,6 +62,51 @@ def access_log_clean(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Silence, in seconds, after which a host's next request starts another visit.
+VISIT_GAP = 1800
+
+
+def _joined_visits(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Join parts of visits (``started``, ``ended`` and sums) of the same ``keys`` that lie within the gap."""
+    in_order = Window.partitionBy(*keys).orderBy("started")
+    silence = F.unix_seconds("started") - F.unix_seconds(F.lag("ended").over(in_order))
+    numbered = parts.withColumn("_new", (F.coalesce(silence, F.lit(VISIT_GAP + 1)) > VISIT_GAP).cast("long"))
+    return (
+        numbered.withColumn("_visit", F.sum("_new").over(in_order))
+        .groupBy(*keys, "_visit")
+        .agg(F.min("started").alias("started"), F.max("ended").alias("ended"),
+             *(F.sum(c).alias(c) for c in ("requests", "errors", "bytes")))
+        .drop("_visit")
+    )
+
+
+def host_visits(parsed: DataFrame) -> DataFrame:
+    """Requests of each host grouped into visits, which lie more than ``VISIT_GAP`` seconds apart.
+
+    Requests are first added up per second, then joined within each day, and
+    only the visits of the days are joined per host. So one task holds at most
+    a day's seconds or 48 visits a day of a host, however busy it is. Requests
+    without a host or time are left out.
+    """
+    seconds = (
+        parsed.where("host is not null and time is not null")
+        .groupBy("host", F.col("time").alias("started"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(F.col("status") >= 400).alias("errors"),
+            F.sum(F.coalesce("content_size", F.lit(0))).alias("bytes"),
+        )
+    )
+    seconds = seconds.withColumn("ended", F.col("started")).withColumn("_day", F.to_date("started"))
+    visits = _joined_visits(_joined_visits(seconds, ["host", "_day"]), ["host"])
+    return visits.select("host", "started", "ended", "requests", "errors", "bytes")
+
+
+def access_log_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of each host in the access log, with their requests, errors and bytes."""
+    return host_visits(access_log_parse(spark, root))
+
+
 _PARSE_SELECT = r"""
 SELECT {value}
   CASE WHEN regexp_matches(value, '^(\S+)\s') THEN regexp_extract(value, '^(\S+)\s', 1) END AS host,
@@ -93,3 +138,12 @@ ACCESS_LOG_NULL_PROFILE_SQL = (
 ACCESS_LOG_CLEAN_SQL = (
     "SELECT host, path, status, coalesce(content_size, 0) AS content_size, time FROM (" + ACCESS_LOG_PARSE_SQL + ")"
 )
+
+ACCESS_LOG_SESSIONS_SQL = (
+    "WITH p AS (SELECT * FROM (" + ACCESS_LOG_PARSE_SQL + ") WHERE host IS NOT NULL AND time IS NOT NULL), "
+    "n AS (SELECT *, coalesce(epoch(time) - epoch(lag(time) OVER (PARTITION BY host ORDER BY time)) > 1800, true) AS new FROM p), "
+    "v AS (SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY host ORDER BY time) AS visit FROM n) "
+    "SELECT host, min(time) AS started, max(time) AS ended, count(*) AS requests, "
+    "count(*) FILTER (WHERE status >= 400) AS errors, CAST(sum(coalesce(content_size, 0)) AS BIGINT) AS bytes "
+    "FROM v GROUP BY host, visit"
+)

@@ -13,10 +13,10 @@ no step funnels the data into one partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.xml import date_prefix, shred_xml
+from ridgeline.functions.xml import MALFORMED, date_prefix, shred_xml
 from ridgeline.operators.aggregates import count_by, count_rows, cube_agg, grouping_sets_agg, rollup_agg
 from ridgeline.operators.windows import rank_family
 from ridgeline.session import configure, read_table, run_dir
@@ -70,19 +70,19 @@ def shred_surveys(joined: DataFrame, id_col: str = "customerid") -> DataFrame:
     )
 
 
+def typed_field(field: str, text: Column) -> Column:
+    """A survey field's text as its type; null if it does not convert."""
+    target = SURVEY_TYPES.get(field)
+    if target == "timestamp_ntz":
+        return date_prefix(text).cast("timestamp_ntz")
+    return text if target is None else text.try_cast(target)
+
+
 def type_surveys(shredded: DataFrame) -> DataFrame:
     """Cast shredded text into typed, lower-case columns; bad text gives null."""
     cols = [F.col("CustomerID").alias("customerid")]
     for f in SURVEY_FIELDS:
-        target = SURVEY_TYPES.get(f)
-        raw = F.col(f)
-        if target == "timestamp_ntz":
-            typed = date_prefix(raw).cast("timestamp_ntz")
-        elif target is not None:
-            typed = raw.try_cast(target)
-        else:
-            typed = raw
-        cols.append(typed.alias(f.lower()))
+        cols.append(typed_field(f, F.col(f)).alias(f.lower()))
     return shredded.select(*cols)
 
 
@@ -150,6 +150,30 @@ def demographics_import(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(import_demographics(spark, joined_rows(spark, root), base, staging))
 
 
+def import_rejects(accounts: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Customers and surveys that the import leaves out or stores with damaged values, with the first reason that applies."""
+    sides = accounts.select("customerid", F.lit(True).alias("_account")).join(
+        surveys.select("customerid", "demographics", F.lit(True).alias("_survey")), "customerid", "full"
+    )
+    read = sides.withColumn("_doc", shred_xml(F.col("demographics"), SURVEY_FIELDS))
+    texts = {f: F.col("_doc").getField(f) for f in SURVEY_TYPES}
+    damaged = F.array(*(text.isNotNull() & typed_field(f, text).isNull() for f, text in texts.items()))
+    reason = (
+        F.when(F.col("_survey").isNull(), "no_survey")
+        .when(F.col("_account").isNull(), "no_customer")
+        .when(F.col("demographics").isNull(), "no_document")
+        .when(F.col("_doc").isNull() | F.col("_doc").getField(MALFORMED).isNotNull(), "malformed")
+        .when(F.array_contains(damaged, True), "bad_value")
+    )
+    return read.select("customerid", reason.alias("reason"), "demographics").where("reason is not null")
+
+
+def demographics_import_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer and survey that the demographics import does not store undamaged, with the reason."""
+    configure(spark)
+    return import_rejects(read_table(spark, root, "customer_accounts"), read_table(spark, root, "individual_surveys"))
+
+
 # Plain counts per key combination.
 
 

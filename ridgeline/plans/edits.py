@@ -8,7 +8,7 @@ record column, never by failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.records import one_json_object
@@ -116,6 +116,25 @@ def edits_row_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+TOP_PAGES = 10
+
+
+def top_pages(events: DataFrame, n: int = TOP_PAGES) -> DataFrame:
+    """Per channel, the ``n`` pages that most different people edited; ties by page.
+
+    Edits without a channel, page or user are left out, as are those of robots.
+    """
+    people = events.where(~F.col("isRobot")).select("channel", "page", "user").dropna().distinct()
+    editors = people.groupBy("channel", "page").agg(F.count(F.lit(1)).alias("editors"))
+    rank = F.row_number().over(Window.partitionBy("channel").orderBy(F.desc("editors"), "page"))
+    return editors.withColumn("rank", rank).where(F.col("rank") <= n).select("channel", "rank", "page", "editors")
+
+
+def edits_top_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten pages of each channel that most different people edited."""
+    return top_pages(edit_events(spark, root).where("_valid"))
+
+
 def _field_sql(name: str, dtype: str) -> str:
     """DuckDB expression reading one JSON field with its type (null when it does not fit)."""
     if dtype == "string":
@@ -141,3 +160,9 @@ EDITS_ROW_COUNTS_SQL = (
     _EDITS_CTE + "SELECT count(*) AS total_edits, count(*) FILTER (WHERE ok AND \"isRobot\" = false "
     "AND \"countryName\" = 'United States') AS human_us_edits FROM e"
 )
+EDITS_TOP_PAGES_SQL = (
+    _EDITS_CTE + ", c AS (SELECT channel, page, count(DISTINCT \"user\") AS editors FROM e "
+    "WHERE ok AND \"isRobot\" = false AND channel IS NOT NULL AND page IS NOT NULL AND \"user\" IS NOT NULL GROUP BY 1, 2) "
+    "SELECT channel, CAST(row_number() OVER w AS INTEGER) AS rank, page, editors FROM c "
+    "WINDOW w AS (PARTITION BY channel ORDER BY editors DESC, page) QUALIFY row_number() OVER w <= 10"
+)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeline.plans.orders import ORDER_FIELDS, TOTALS_DDL, raw_ddl
+from ridgeline.plans.orders import CUSTOMER_FIELDS, ORDER_FIELDS, TOTALS_DDL, raw_ddl
 from ridgeline.session import configure, run_dir, table_path
 from ridgeline.streaming.ingest import ingest_lines, total_batches
 from ridgeline.streaming.sources import topic_stream
@@ -27,6 +27,12 @@ def orders_ingest_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(raw_ddl(ORDER_FIELDS)).parquet(tables["orders"])
 
 
+def orders_raw_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The raw customer table after every landed file was taken."""
+    tables = ingest_table(spark, root, run_dir(spark, "orders_raw_customers"))
+    return spark.read.schema(raw_ddl(CUSTOMER_FIELDS)).parquet(tables["customers"])
+
+
 def orders_flow_totals(spark: SparkSession, root: str) -> DataFrame:
     """Finished-order totals per batch, from the raw tables of the whole flow."""
     out = run_dir(spark, "orders_flow_totals")

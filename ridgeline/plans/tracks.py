@@ -25,6 +25,7 @@ from ridgeline.operators.ml import (
 from ridgeline.operators.windows import dense_index
 from ridgeline.session import configure, ensure_checkpoint_dir, read_table, run_dir
 from ridgeline.sinks.files import csv_with_header
+from ridgeline.sources.files import read_csv_header
 from ridgeline.sources.jdbc import write_jdbc_typed
 
 # Audio feature columns of the wide rows, in output order.
@@ -150,6 +151,26 @@ def tracks_normalize(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(base + "/tables/tracks")
 
 
+def reloaded(wide: DataFrame, path: str) -> DataFrame:
+    """The distinct wide rows after a trip through a CSV export at ``path``.
+
+    Empty text and NaN come back as null.
+    """
+    csv_with_header(wide, path)
+    rows = read_csv_header(wide.sparkSession, path, wide.schema)
+    missing = {"string": lambda c: F.nullif(F.col(c), F.lit("")), "double": lambda c: F.nanvl(F.col(c), F.lit(None).cast("double"))}
+    return rows.select(*(missing.get(kind, F.col)(c).alias(c) for c, kind in rows.dtypes)).distinct()
+
+
+def tracks_csv_reload(spark: SparkSession, root: str) -> DataFrame:
+    """The tracks flow through its CSV export: the reloaded rows, from which the tables are stored."""
+    base = run_dir(spark, "tracks_csv_reload")
+    reloaded(collected(spark, root), base + "/tracks_wide").write.parquet(base + "/reloaded")
+    rows = spark.read.parquet(base + "/reloaded")
+    write_tables(normalize(rows), base + "/tables")
+    return rows
+
+
 def artist_label_encode(spark: SparkSession, root: str) -> DataFrame:
     """Dense artist ids in code-point order of the names."""
     return dense_index(collected(spark, root), "artist", "artist_id").select("artist", "artist_id")
@@ -267,3 +288,10 @@ TRACK_FEATURE_STANDARDIZE_SQL = (
     )
     + " FROM fr"
 )
+TRACKS_CSV_RELOAD_SQL = (
+    _WIDE_SQL + "SELECT DISTINCT "
+    + ", ".join(f"nullif({c}, '') AS {c}" for c in WIDE_COLUMNS[:5])
+    + ", length, popularity, "
+    + ", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in AUDIO_FEATURES)
+    + ", time_signature FROM wide"
+)

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+# Rows of an exported CSV file, at most.
+CSV_FILE_ROWS = 1_000_000
+
+
 def parquet_overwrite(df: DataFrame, path: str) -> None:
     """Replace the Parquet dataset at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
@@ -28,5 +32,14 @@ def csv_append(df: DataFrame, path: str) -> None:
 
 
 def csv_with_header(df: DataFrame, path: str) -> None:
-    """Export as CSV with a header row and no index column, replacing ``path``."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Export as CSV with a header row and no index column, replacing ``path``.
+
+    Text is kept exactly. Values may hold line breaks, so a file is read by one
+    task; files are therefore kept to ``CSV_FILE_ROWS``.
+    """
+    (
+        df.write.mode("overwrite")
+        .options(header=True, escape='"', quoteAll=True, lineSep="\n", maxRecordsPerFile=CSV_FILE_ROWS)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )

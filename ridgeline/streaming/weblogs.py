@@ -34,7 +34,7 @@ HOT_KEYS = ["host", "time", "method", "url"]
 
 
 # Where a message stands in its topic: columns of a stored topic, those of a broker, or else its text.
-ORDERS = (["publish_time", "msg_offset"], ["timestamp", "partition", "offset"], ["value"])
+ORDERS = (["msg_offset"], ["timestamp", "partition", "offset"], ["value"])
 
 
 def stored_rows(stream: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def fan_out(stream: DataFrame, hot: KeyedStore, cold_path: str, checkpoint: str,
         """Write one micro-batch to the hot store, then the cold store."""
         batch.persist()
         try:
-            hot.upsert(batch, epoch_id, order="order")
+            hot.upsert(batch, epoch_id)
             write_epoch(batch.drop("order"), cold_path, epoch_id, "csv", COLD_TEXT)
         finally:
             batch.unpersist()
@@ -130,9 +130,14 @@ def keep_counts_current(stream: DataFrame, store: KeyedStore, checkpoint: str, t
     return keep_current(hourly_response_counts(stream), store, checkpoint, trigger or REFRESH)
 
 
+def hot_store(base: str) -> KeyedStore:
+    """The hot store of a fan-out into ``base``."""
+    return KeyedStore(base + "/hot", HOT_KEYS, order="order")
+
+
 def run_fan_out(spark: SparkSession, stream: DataFrame, base: str, trigger: dict | None = None) -> dict:
     """Run the fan-out into ``base`` until the available input is drained; returns the store paths."""
-    hot = KeyedStore(base + "/hot", HOT_KEYS)
+    hot = hot_store(base)
     query = fan_out(stream, hot, base + "/cold", base + "/_checkpoint_fanout", trigger or {"availableNow": True})
     run_to_completion(query)
     return {"hot": hot, "cold": base + "/cold"}

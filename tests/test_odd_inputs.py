@@ -102,6 +102,7 @@ def test_batches_without_totals_are_emptied(spark):
 
 
 def test_keyed_store_order_is_not_stored(spark):
-    store = KeyedStore(tempfile.mkdtemp(prefix="kv-") + "/kv", ["k"])
-    store.upsert(spark.createDataFrame([(1, "z", 1), (1, "a", 2)], "k int, v string, at int"), 0, order="at")
+    store = KeyedStore(tempfile.mkdtemp(prefix="kv-") + "/kv", ["k"], order="at")
+    store.upsert(spark.createDataFrame([(1, "z", 1), (1, "a", 3)], "k int, v string, at int"), 0)
+    store.upsert(spark.createDataFrame([(1, "late", 2)], "k int, v string, at int"), 1)
     assert [tuple(r) for r in store.read(spark).collect()] == [(1, "a")]
