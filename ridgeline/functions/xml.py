@@ -26,10 +26,10 @@ MALFORMED = "_malformed"
 def shred_xml(xml: Column, fields: Sequence[str]) -> Column:
     """Struct of the root's child elements ``fields`` as text (missing ones null).
 
-    The field ``MALFORMED`` holds the text of a document that breaks off; one
-    without a single root gives a null struct.
+    A document without a single root gives a null struct. ``MALFORMED``, if among
+    the fields, holds the text of a document that breaks off.
     """
-    schema = ", ".join(f"`{f}` string" for f in [*fields, MALFORMED])
+    schema = ", ".join(f"`{f}` string" for f in fields)
     options = {
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": MALFORMED,

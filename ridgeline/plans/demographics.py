@@ -155,7 +155,7 @@ def import_rejects(accounts: DataFrame, surveys: DataFrame) -> DataFrame:
     sides = accounts.select("customerid", F.lit(True).alias("_account")).join(
         surveys.select("customerid", "demographics", F.lit(True).alias("_survey")), "customerid", "full"
     )
-    read = sides.withColumn("_doc", shred_xml(F.col("demographics"), SURVEY_FIELDS))
+    read = sides.withColumn("_doc", shred_xml(F.col("demographics"), [*SURVEY_FIELDS, MALFORMED]))
     texts = {f: F.col("_doc").getField(f) for f in SURVEY_TYPES}
     damaged = F.array(*(text.isNotNull() & typed_field(f, text).isNull() for f, text in texts.items()))
     reason = (
