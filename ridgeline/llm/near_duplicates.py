@@ -242,6 +242,26 @@ def common_shingles(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> np.
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def cell_groups(cells: DataFrame) -> DataFrame:
+    """The groups of sets that share a cell, from (set_id, cell) rows, which may repeat.
+
+    Most groups hold the same members as many others: one of each is given, as
+    ``members`` (of the group), ``set_id``, ``n_members`` and ``least``.
+    """
+    same = Window.partitionBy("cell")
+    # A set comes once from each task that has it, but counts once: repeats would cancel out of the XOR that tells groups apart.
+    before = F.lag("set_id").over(same.orderBy("set_id"))
+    once = cells.withColumn("before", before).where("before is null or before != set_id")
+    met = once.select(
+        "set_id",
+        F.min("set_id").over(same).alias("least"),
+        F.max("set_id").over(same).alias("most"),
+        F.count("set_id").over(same).alias("n_members"),
+        F.bit_xor(F.xxhash64("set_id")).over(same).alias("who"),
+    ).where("least < most")
+    return met.select(F.xxhash64("who", "n_members").alias("members"), "set_id", "n_members", "least").dropDuplicates(["members", "set_id"])
+
+
 def _close(members: DataFrame, sketches: DataFrame, across: bool) -> DataFrame:
     """Pairs of sets to verify, from (least, members, set_id, n_members[, label]) rows and each set's sketch.
 
@@ -312,18 +332,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     table = stored(sketched.drop("cells"), "sets")
     sets = table.where("bits is not null").dropDuplicates(["set_id"])
 
-    same = Window.partitionBy("cell")
-    cells = sketched.where("cells is not null").select("set_id", F.explode("cells").alias("cell"))
-    met = cells.select(
-        "set_id",
-        F.min("set_id").over(same).alias("least"),
-        F.max("set_id").over(same).alias("most"),
-        F.count("set_id").over(same).alias("n_members"),
-        F.bit_xor(F.xxhash64("set_id")).over(same).alias("who"),
-    ).where("least < most")
-    # Most groups hold the same members as many others: one of each is enough.
-    met = met.select(F.xxhash64("who", "n_members").alias("members"), "set_id", "n_members", "least").dropDuplicates(["members", "set_id"])
-    members = stored(met, "members")
+    groups = cell_groups(sketched.where("cells is not null").select("set_id", F.explode("cells").alias("cell")))
+    members = stored(groups, "members")
     _remove(spark, f"{work}/sketched")  # the cells take as much room as the texts and are done with
 
     pairs = stored(_close(members, sets, across=False), "pairs")

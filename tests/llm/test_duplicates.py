@@ -5,10 +5,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridgeline.llm.components import connected_components
 from ridgeline.llm.exact_duplicates import exact_duplicates
-from ridgeline.llm.near_duplicates import near_duplicates
+from ridgeline.llm.near_duplicates import cell_groups, near_duplicates
 
 SCHEMA = "doc_id long, text string, set_id string, keep_id int"
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -65,6 +66,23 @@ def test_near_duplicates_equal_brute_force(documents):
     assert len({c for _, _, c in expected}) < len(ids) - 100
 
 
+def test_groups_of_sets_met_in_two_partitions(spark):
+    cells = spark.createDataFrame([(5, 1), (7, 1), (5, 2), (3, 2), (7, 3)], "set_id long, cell long").coalesce(1)
+    groups: dict[int, set[int]] = {}
+    for row in cell_groups(cells.union(cells)).collect():
+        assert row.n_members == 2
+        groups.setdefault(row.members, set()).add(row.set_id)
+    assert sorted(map(sorted, groups.values())) == [[3, 5], [5, 7]]
+
+
+def test_copies_in_two_partitions_are_one_group(spark, documents):
+    once = documents.where("doc_id < 200").coalesce(1)
+    expected = {r.doc_id: r.component_id for r in near_duplicates(once).collect()}
+    copies = once.union(once.withColumn("doc_id", F.col("doc_id") + 1000))
+    for row in near_duplicates(copies).where("n_shingles > 0").collect():
+        assert row.component_id == expected[row.doc_id % 1000]
+
+
 def test_exact_duplicates_equal_grouping_by_text(documents):
     texts = {r.doc_id: SPACE.sub(" ", r.text or "") for r in documents.collect()}
     groups: dict[str, list[int]] = {}
