@@ -1,7 +1,7 @@
 """Language-model scores of documents with stupid backoff over corpus counts.
 
-Documents are dealt into blocks. Each block is exploded into its distinct words
-and word pairs; these are dealt by hash to shards, each of which holds one part
+Documents are dealt into blocks. Each block is exploded into its distinct words,
+word pairs and triples; these are dealt by hash to shards, each of which holds one part
 of the count table. A shard adds up what all blocks have of its n-grams and
 joins the totals back to the blocks, where they are summed over each document.
 Rows carry arrays of n-grams, so a frequent word is one entry per block.
@@ -25,12 +25,13 @@ BACKOFF = 0.4
 BLOCK_DOCUMENTS = 2048
 
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
+_TRIPLE = np.uint64(0xA0761D6478BD642F)
 #: Stands for any word: its count is the number of words.
 _ANY = np.uint64(0)
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, their documents (by position), which words follow another, and hashes of those pairs."""
+def _grams(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Hashes of all words and their documents (by position); which words end a pair, and its hash; the same for triples."""
     words, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for first, data, bounds in text_chunks(texts):
         starts, ends = word_bounds(data)
@@ -38,7 +39,11 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
         owners.append(first + np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(starts, bounds))))
     word, owner = np.concatenate(words), np.concatenate(owners)
     follows = np.flatnonzero(owner[1:] == owner[:-1]) + 1
-    return word, owner, follows, mixed(word[follows - 1] * _PAIR + word[follows]) | np.uint64(1)
+    pair = mixed(word[follows - 1] * _PAIR + word[follows]) | np.uint64(1)
+    thirds = np.flatnonzero(owner[2:] == owner[:-2]) + 2
+    before = np.zeros_like(word)
+    before[follows] = pair
+    return word, owner, follows, pair, thirds, mixed(before[thirds - 1] * _TRIPLE + word[thirds]) | np.uint64(1)
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -62,8 +67,8 @@ def _shard_bounds(keys: np.ndarray, bits: int) -> np.ndarray:
 
 def _explode(block: int, rows: pa.Table, bits: int) -> pa.Table:
     """The distinct n-grams of a block with their counts, a row for each shard."""
-    word, _, _, pair = _grams(rows["text"])
-    keys, counts = np.unique(np.concatenate([word, pair]), return_counts=True)
+    word, _, _, pair, _, triple = _grams(rows["text"])
+    keys, counts = np.unique(np.concatenate([word, pair, triple]), return_counts=True)
     keys, counts = np.concatenate(([_ANY], keys)), np.concatenate(([len(word)], counts))
     at = _shard_bounds(keys, bits)
     shards = [k for k in range(1 << bits) if at[k + 1] > at[k]]
@@ -96,13 +101,13 @@ def _own_counts(owner: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
 
 def _score(rows: pa.Table, counted: pa.Table) -> pa.Table:
     """Score the documents of a block, given the totals of its n-grams."""
-    word, owner, follows, pair = _grams(rows["text"])
-    keys, place = np.unique(np.concatenate([word, pair]), return_inverse=True)
+    word, owner, follows, pair, thirds, triple = _grams(rows["text"])
+    keys, place = np.unique(np.concatenate([word, pair, triple]), return_inverse=True)
     order = np.argsort(counted["shard"].to_numpy())
     joined = counted["totals"].to_pylist()
     totals = np.concatenate([_values(joined[k], np.int64) for k in order])
     every, totals = int(totals[0]), totals[1:]
-    at_word, at_pair = place[: len(word)], place[len(word) :]
+    at_word, at_pair, at_triple = np.split(place, [len(word), len(word) + len(pair)])
     lengths = np.bincount(owner, minlength=len(rows))
     words = totals[at_word] - _own_counts(owner, at_word, len(keys))
     others = np.maximum(every - lengths[owner], 1)
@@ -112,6 +117,12 @@ def _score(rows: pa.Table, counted: pa.Table) -> pa.Table:
     pairs = totals[at_pair] - _own_counts(owner[follows], at_pair, len(keys))
     seen = pairs > 0
     scores[follows[seen]] = np.log(pairs[seen] / words[follows[seen] - 1])
+    scores[thirds] += np.log(BACKOFF)
+    before = np.zeros(len(word), np.int64)
+    before[follows] = pairs
+    triples = totals[at_triple] - _own_counts(owner[thirds], at_triple, len(keys))
+    seen = triples > 0
+    scores[thirds[seen]] = np.log(triples[seen] / before[thirds[seen] - 1])
     sums = np.bincount(owner, weights=scores, minlength=len(rows))
     return pa.table(
         {
@@ -124,11 +135,12 @@ def _score(rows: pa.Table, counted: pa.Table) -> pa.Table:
 
 
 def backoff_scores(documents: DataFrame) -> DataFrame:
-    """Score each document by the word and word-pair counts of all other documents.
+    """Score each document by the counts of words, pairs and triples in all other documents.
 
-    A word scores the share that its pair has of the word before it; where no
-    other document has the pair, ``BACKOFF`` times the word's share of all
-    words. Returns ``doc_id``, ``n_words``, ``log_score`` (the sum of
+    A word scores the share that its triple has of the pair before it; where no
+    other document has the triple, ``BACKOFF`` times the share that its pair has
+    of the word before it; and where none has the pair, ``BACKOFF`` times again
+    the word's share of all words. Returns ``doc_id``, ``n_words``, ``log_score`` (the sum of
     logarithms) and ``word_score`` (their mean; null for texts without words).
     """
     blocks = max(1, -(-documents.count() // BLOCK_DOCUMENTS))
