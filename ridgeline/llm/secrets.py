@@ -21,10 +21,11 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 WINDOW = 20
-#: Character classes: runs to look at, and the bits per character from which a window looks random.
+#: Runs to look at; and by the letters in them, the bits per character from which a window looks random.
+#: 99 of 100 random windows reach those of text: of 62 symbols in mixed case, of 32 in one case.
 CLASSES = {
-    "hexadecimal": (r"(?<![0-9A-Za-z])[0-9A-F]{24,}(?![0-9A-Za-z])", 3.0),
-    "text": (r"[A-Za-z0-9+/_-]{20,}={0,2}", 3.9),
+    "hexadecimal": (r"(?<![0-9A-Za-z])[0-9A-F]{24,}(?![0-9A-Za-z])", {"": 3.0}),
+    "text": (r"[A-Za-z0-9+/_-]{20,}={0,2}", {"[a-z].*[A-Z]|[A-Z].*[a-z]": 3.64, "[a-z]": 3.34, "[A-Z]": 3.34}),
 }
 #: Strings that look random but are no secrets: without digits or without letters, paths of words, and well-known examples.
 ALLOWED = r"^[^0-9]*$|^[^A-Za-z]*$|EXAMPLE|^[a-z]+([/_-][a-z0-9]{1,12})+$"
@@ -104,10 +105,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     base = F.concat(*PATTERNS)
     rows = rows.withColumn("base", base)
 
-    def random_looking(name: str, bits: float) -> Column:
+    def random_looking(name: str, bits: dict[str, float]) -> Column:
         def judge(x: Column) -> Column:
+            least = F.coalesce(*(F.when(x["value"].rlike(letters), F.lit(n)) for letters, n in bits.items()))
             free = ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-            return free & F.when(x["value"].rlike(ALLOWED), F.lit(False)).otherwise(window_entropy(x["value"]) >= bits)
+            return free & F.when(x["value"].rlike(ALLOWED), F.lit(False)).otherwise(window_entropy(x["value"]) >= least)
 
         return F.filter(name, judge)
 
