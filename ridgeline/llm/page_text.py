@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.session import read_table
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
-_ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+#: Quotes hold a value only right after the equals sign; elsewhere they are characters like others.
+_VALUE = r"=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*))"
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:{_VALUE}|[^>])*+)>|<[!?/][^>]*>", re.S)
+_ATTRIBUTE = re.compile(rf"([^\s=/>]+)(?:\s*{_VALUE})?")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
