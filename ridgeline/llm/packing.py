@@ -56,7 +56,8 @@ def pack(documents: DataFrame, capacity: int = BIN_WORDS) -> DataFrame:
 
     Returns a row for each piece of a document: ``doc_id``, ``part``, ``start``
     (in words), ``size`` and ``bin``. Documents longer than a bin are cut into
-    full bins and a rest. Documents of size 0 take no room and have no bin.
+    full bins and a rest. Documents of size 0 take no room and have no bin. Among
+    equal sizes, those without an id come last.
     """
     lanes = max(1, -(-documents.count() // LANE_DOCUMENTS))
 
@@ -66,14 +67,15 @@ def pack(documents: DataFrame, capacity: int = BIN_WORDS) -> DataFrame:
             starts = range(0, size, capacity)
             cut += [(min(capacity, size - at), doc, part, at, source, cluster) for part, at in enumerate(starts)]
             cut += [(0, doc, 0, 0, source, cluster)] * (not size)
-        cut.sort(key=lambda x: (-x[0], x[1], x[2]))
+        cut.sort(key=lambda x: (-x[0], x[1] is None, x[1] or 0, x[2]))
         used = [x for x in cut if x[0]]
         bins = best_fit([(x[0], x[4], x[5]) for x in used], capacity)
         found = [(key[0].as_py() << 32) + b for b in bins] + [None] * (len(cut) - len(used))
         columns = [[x[k] for x in cut] for k in (1, 2, 3, 0)] + [found]
         return pa.table({k: pa.array(c, pa.int64()) for k, c in zip(("doc_id", "part", "start", "size", "bin"), columns)})
 
-    dealt = documents.select("doc_id", "size", "source", "cluster", F.pmod(F.xxhash64("doc_id"), F.lit(lanes)).alias("lane"))
+    lane = F.pmod(F.xxhash64(F.coalesce("doc_id", "cluster")), F.lit(lanes))
+    dealt = documents.select("doc_id", "size", "source", "cluster", lane.alias("lane"))
     return dealt.groupBy("lane").applyInArrow(fill, "doc_id long, part long, start long, size long, bin long")
 
 

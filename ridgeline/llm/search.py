@@ -61,7 +61,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame
     """The ``top`` highest inner products of each query with all vectors but its own.
 
     Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from
-    1), ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. Vectors
+    1), ``vec_id`` and ``score``; ties go to the smaller ``vec_id``, and
+    last to vectors without one. Queries without a ``vec_id`` are not asked. Vectors
     that are missing or hold a missing or non-finite component take no part;
     shorter vectors count as filled up with zeros.
     """
@@ -71,10 +72,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame
         impacts = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
         return rows.where(F.col("embedding").isNotNull() & valid).select("vec_id", impacts.alias("impacts"))
 
-    vectors, queries = whole(vectors), whole(queries)
+    vectors, queries = whole(vectors), whole(queries).where("vec_id is not null")
     blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
     askers = max(1, -(-queries.count() // BLOCK_QUERIES))
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    mark = F.when(F.col("vec_id").isNull(), F.xxhash64("impacts")).otherwise(F.xxhash64("vec_id"))
+    own = lambda n: F.pmod(mark, F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.withColumn("asker", own(askers)).withColumn("block", every(blocks))
     right = vectors.withColumn("block", own(blocks)).withColumn("asker", every(askers))
@@ -82,20 +84,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame
     def score(asking: pa.Table, held: pa.Table) -> pa.Table:
         width = max([0, *(len(x) for t in (asking, held) for x in t["impacts"].to_pylist())])
         q, v = _matrix(asking, width), _matrix(held, width)
-        ids, names = held["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
+        ids, names = held["vec_id"].fill_null(0).to_numpy(), asking["vec_id"].to_numpy()
+        nameless = held["vec_id"].is_null().to_numpy()
         found = []
         if len(q) and len(v):
             exact = v.astype(np.int64)
-            for k, possible in enumerate(search_block(q, v, names[:, None] == ids, top)):
+            for k, possible in enumerate(search_block(q, v, (names[:, None] == ids) & ~nameless, top)):
                 scores = exact[possible] @ q[k].astype(np.int64)
-                best = np.lexsort((ids[possible], -scores))[:top]
-                found += [(names[k], ids[possible[i]], scores[i]) for i in best]
-        columns = np.array(found, np.int64).reshape(-1, 3).T
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, columns))))
+                best = np.lexsort((ids[possible], nameless[possible], -scores))[:top]
+                found += [(names[k], ids[possible[i]], scores[i], nameless[possible[i]]) for i in best]
+        query, vector, reached, unnamed = np.array(found, np.int64).reshape(-1, 4).T
+        return pa.table({"query_id": query, "vec_id": pa.array(vector, mask=unnamed.astype(bool)), "score": reached})
 
     keys = ["asker", "block"]
     scored = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(score, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.col("vec_id").asc_nulls_last())
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
