@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One root element and nothing but white space, comments and instructions around
-# it. The root's name must not recur inside it.
-_ONE_ROOT = (
-    r"(?s)^(?:\s|<\?.*?\?>|<!--.*?-->)*<([A-Za-z_][\w:.\-]*)(?:\s[^>]*)?(?:/>|>(?>.*?</\1\s*>))(?:\s|<\?.*?\?>|<!--.*?-->)*$"
-)
+# White space, comments and instructions, which may stand around the root. The
+# possessive repeats need no stack, so any amount of them can be read.
+_AROUND = r"\s*+(?:(?:<\?.*?\?>|<!--.*?-->)\s*+)*+"
+# One root element and nothing else around it. The root's name must not recur inside it.
+_ONE_ROOT = r"(?s)^" + _AROUND + r"<([A-Za-z_][\w:.\-]*)(?:\s[^>]*)?(?:/>|>(?>.*?</\1\s*>))" + _AROUND + "$"
 
 
 MALFORMED = "_malformed"

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.functions.flights import decode_flight_message, json_string
+from ridgeline.functions.flights import json_string, message_ok, parse_flight_message
 from ridgeline.functions.logs import epoch_bucket
 from ridgeline.functions.xml import shred_xml
 from ridgeline.operators.ml import standardize
@@ -32,12 +32,13 @@ def test_times_beyond_the_calendar_have_no_bucket(spark):
 
 def test_only_one_object_is_a_message(spark):
     values = ['{"YEAR":1}', '{"YEAR":1}{"YEAR":2}', '{"YEAR":1} junk', '{"YEAR":1},{"YEAR":2}', "{'YEAR': None, 'AIRLINE': 'a, None, b'}", "5", "", None, "{"]
-    parsed, ok = decode_flight_message(F.col("value").cast("binary"))
-    found = rows(spark, values).select(ok.alias("ok"), parsed["AIRLINE"].alias("airline"), parsed["YEAR"].alias("year")).collect()
-    assert [r.ok for r in found] == [True, False, False, False, True, False, False, False, False]
+    values += ['{"YEAR":1}] junk', '{"YEAR":1}][{"YEAR":2}', '{"YEAR":1},{"YEAR":2}]', '{"YEAR":1},', '{"YEAR":"x"}']
+    parsed = rows(spark, values).select(parse_flight_message(F.col("value").cast("binary")).alias("p"))
+    found = parsed.select(message_ok(F.col("p")).alias("ok"), F.col("p.AIRLINE").alias("airline"), F.col("p.YEAR").alias("year")).collect()
+    assert [r.ok for r in found] == [True, False, False, False, True] + [False] * 9
     assert found[4].airline == "a, None, b" and found[4].year is None
-    edits = parse_json_lines(rows(spark, ['{"channel":"a"}', '{"channel":"a"} junk', "[1]", "{}"]), EDIT_FIELDS).collect()
-    assert [(r.channel, r._valid) for r in edits] == [("a", True), (None, False), (None, False), (None, True)]
+    edits = parse_json_lines(rows(spark, ['{"channel":"a"}', '{"channel":"a"} junk', "[1]", "{}", '{"channel":"a"}] junk']), EDIT_FIELDS).collect()
+    assert [(r.channel, r._valid) for r in edits] == [("a", True), (None, False), (None, False), (None, True), (None, False)]
 
 
 def test_line_separators_in_json_strings(spark):
@@ -51,6 +52,13 @@ def test_xml_keeps_character_data_and_has_one_root(spark):
     assert [r[0] for r in found] == ["a<b:c", " 1 ", None, None, None]
 
 
+def test_xml_with_much_around_the_root(spark):
+    around = [" " * 100_000, "<!-- a -->" * 10_000, " <?a b?>\n" * 10_000]
+    documents = [x for a in around for x in (a + "<s><A>1</A></s>", "<s><A>1</A></s>" + a, a + "<s><A>1</A></s>" + a, a + "<s><A>1</A></s>" + a + "junk")]
+    found = rows(spark, documents).select(shred_xml(F.col("value"), ["A"])["A"]).collect()
+    assert [r[0] for r in found] == ["1", "1", "1", None] * 3
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 7])
 def test_constant_columns_scale_to_zero(spark, partitions):
     data = spark.range(100).select(F.lit(0.1).alias("a"), F.lit(0.7).alias("b")).repartition(partitions)
