@@ -22,6 +22,7 @@ from ridgeline.operators.ml import (
     project,
     standardize,
 )
+from ridgeline.operators.neighbours import nearest_rows
 from ridgeline.operators.windows import dense_index
 from ridgeline.session import configure, ensure_checkpoint_dir, read_table, run_dir
 from ridgeline.sinks.files import csv_with_header
@@ -226,6 +227,20 @@ def track_kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(costs, "k int, cost double")
 
 
+SIMILAR = 10
+
+
+def similar_tracks(scaled: DataFrame, n: int = SIMILAR) -> DataFrame:
+    """The ``n`` tracks closest to each in scaled features; a track with several rows counts with its smallest."""
+    one = scaled.groupBy("id").agg(F.min(F.struct(*FEATURE_COLUMNS)).alias("_row")).where("id is not null")
+    return nearest_rows(one.select("id", "_row.*"), "id", FEATURE_COLUMNS, n)
+
+
+def track_similar(spark: SparkSession, root: str) -> DataFrame:
+    """Ten recommendations for every track: those closest to it in audio character."""
+    return similar_tracks(scaled_features(spark, root))
+
+
 def clustering_job(features: DataFrame) -> DataFrame:
     """Unscaled features with ``PCA1``, ``PCA2`` and ``cluster`` per feature row.
 
