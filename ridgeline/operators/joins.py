@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest number of rows a lookup may have and still be broadcast to every task.
@@ -48,3 +48,20 @@ def lookup_misses(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str |
     lookup_key = lookup_key or key
     keys = lookup.select(F.col(lookup_key).alias(key)).distinct()
     return df.join(keys, key, "left_anti")
+
+
+def join_as_of(events: DataFrame, states: DataFrame, key: str, at: str, since: str) -> DataFrame:
+    """``events`` with the columns of the state that was valid for each; with nulls where there was none yet.
+
+    That is the row of ``states`` with the event's ``key`` and the greatest
+    ``since`` not above the event's ``at``; of several such the greatest row.
+    Only the different times of a key are put in order, among its states. The
+    events, of which one key may have very many, then meet them by equality.
+    """
+    rest = [c for c in states.columns if c != key]
+    known = states.groupBy(key, F.col(since).alias(at)).agg(F.max(F.struct(*rest)).alias("_state"))
+    times = events.select(key, at).dropna().distinct().withColumn("_asked", F.lit(True))
+    so_far = Window.partitionBy(key).orderBy(at, F.col("_asked").asc_nulls_first())
+    both = times.unionByName(known, allowMissingColumns=True)
+    valid = both.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far)).where("_asked").drop("_asked")
+    return events.join(valid, [key, at], "left").select(*events.columns, *(F.col(f"_state.{c}") for c in rest))

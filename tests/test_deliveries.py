@@ -2,6 +2,7 @@
 
 import tempfile
 
+from ridgeline.operators.joins import join_as_of
 from ridgeline.plans import deliveries, demographics, order_streams, orders, tracks
 from tests.compare import data_root, diff, duck, norm_rows, spark_rows
 
@@ -41,6 +42,17 @@ def test_versions_of_a_customer(spark):
     assert {(r.c_name, r.valid_from, r.valid_to) for r in found.collect()} == {("y", "1", "3"), (None, "3", "5"), ("y", "5", None)}
 
 
+def test_states_valid_at_a_time(spark):
+    """Made-up times: before, at and after states; two states of one time; no key; repeated events."""
+    states = [("a", 3, "x"), ("a", 3, "y"), ("a", 7, None), ("b", 1, "z")]
+    events = [("a", 2), ("a", 3), ("a", 6), ("a", 6), ("a", 7), ("a", 99), ("b", 0), ("c", 5), (None, 5), ("b", None)]
+    found = join_as_of(
+        spark.createDataFrame(events, "k string, at int"), spark.createDataFrame(states, "k string, since int, v string"), "k", "at", "since"
+    )
+    valid = {("a", 3): (3, "y"), ("a", 6): (3, "y"), ("a", 7): (7, None), ("a", 99): (7, None)}
+    assert norm_rows(spark_rows(found)) == norm_rows([(*e, *valid.get(e, (None, None))) for e in events])
+
+
 def test_raw_customers_are_all_customer_lines(spark):
     root = data_root("sf0.001")
     lines = "SELECT count(*) FROM landed_files WHERE trim(value) <> '' AND regexp_extract(path, '([^/]*)$', 1) LIKE 'customer%'"
