@@ -1,10 +1,12 @@
 """Language-model scores of documents with stupid backoff over corpus counts.
 
-Documents are dealt into blocks. Each block is exploded into its distinct words,
-word pairs and triples; these are dealt by hash to shards, each of which holds one part
+Documents are dealt into blocks. Each block is exploded into its distinct words
+and word pairs; these are dealt by hash to shards, each of which holds one part
 of the count table. A shard adds up what all blocks have of its n-grams and
-joins the totals back to the blocks, where they are summed over each document.
-Rows carry arrays of n-grams, so a frequent word is one entry per block.
+joins the totals back to the blocks. Triples follow in the same way, but only
+where other documents have both pairs of a triple: no other can have the triple,
+and count in its score, without them. Rows carry arrays of n-grams, so a frequent
+word is one entry per block.
 
 A document's own words are taken out of the counts that score it.
 """
@@ -22,7 +24,9 @@ from ridgeline.llm.texts import mixed, text_chunks, word_bounds, word_hashes
 from ridgeline.session import read_table
 
 BACKOFF = 0.4
+#: Documents of a block, and bytes of their texts, on average at most.
 BLOCK_DOCUMENTS = 2048
+BLOCK_BYTES = 16 << 20
 
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _TRIPLE = np.uint64(0xA0761D6478BD642F)
@@ -65,11 +69,8 @@ def _shard_bounds(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(keys, inner), [len(keys)]))
 
 
-def _explode(block: int, rows: pa.Table, bits: int) -> pa.Table:
-    """The distinct n-grams of a block with their counts, a row for each shard."""
-    word, _, _, pair, _, triple = _grams(rows["text"])
-    keys, counts = np.unique(np.concatenate([word, pair, triple]), return_counts=True)
-    keys, counts = np.concatenate(([_ANY], keys)), np.concatenate(([len(word)], counts))
+def _sharded(block: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
+    """Sorted n-grams of a block with their counts, a row for each shard."""
     at = _shard_bounds(keys, bits)
     shards = [k for k in range(1 << bits) if at[k + 1] > at[k]]
     return pa.table(
@@ -82,6 +83,21 @@ def _explode(block: int, rows: pa.Table, bits: int) -> pa.Table:
     )
 
 
+def _explode(block: int, rows: pa.Table, bits: int) -> pa.Table:
+    """The distinct words and pairs of a block."""
+    word, _, _, pair, _, _ = _grams(rows["text"])
+    keys, counts = np.unique(np.concatenate([word, pair]), return_counts=True)
+    return _sharded(block, np.concatenate(([_ANY], keys)), np.concatenate(([len(word)], counts)), bits)
+
+
+def _explode_triples(block: int, rows: pa.Table, counted: pa.Table, bits: int) -> pa.Table:
+    """The distinct triples of a block that another document may have, given the totals of its words and pairs."""
+    word, owner, follows, pair, thirds, triple = _grams(rows["text"])
+    _, _, pairs = _elsewhere(word, owner, follows, pair, _totals(counted))
+    keys, counts = np.unique(triple[_shared(len(word), follows, pairs, thirds)], return_counts=True)
+    return _sharded(block, keys, counts, bits)
+
+
 def _add_up(rows: pa.Table) -> pa.Table:
     """For one shard, the corpus totals of each block's n-grams."""
     parts = [_values(x, np.uint64) for x in rows["keys"].to_pylist()]
@@ -99,28 +115,46 @@ def _own_counts(owner: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
     return counts[same]
 
 
+def _totals(counted: pa.Table) -> np.ndarray:
+    """The totals of a block's sorted n-grams, from those of its shards."""
+    joined = counted["totals"].to_pylist()
+    return np.concatenate([np.zeros(0, np.int64), *(_values(joined[k], np.int64) for k in np.argsort(counted["shard"].to_numpy()))])
+
+
+def _elsewhere(word: np.ndarray, owner: np.ndarray, follows: np.ndarray, pair: np.ndarray, totals: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Number of all words; and how often other documents have each word and each pair."""
+    keys, place = np.unique(np.concatenate([word, pair]), return_inverse=True)
+    at_word, at_pair = np.split(place, [len(word)])
+    every, totals = int(totals[0]), totals[1:]
+    words = totals[at_word] - _own_counts(owner, at_word, len(keys))
+    return every, words, totals[at_pair] - _own_counts(owner[follows], at_pair, len(keys))
+
+
+def _shared(size: int, follows: np.ndarray, pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
+    """Which triples consist of pairs that other documents have."""
+    known = np.zeros(size, bool)
+    known[follows] = pairs > 0
+    return known[thirds] & known[thirds - 1]
+
+
 def _score(rows: pa.Table, counted: pa.Table) -> pa.Table:
     """Score the documents of a block, given the totals of its n-grams."""
     word, owner, follows, pair, thirds, triple = _grams(rows["text"])
-    keys, place = np.unique(np.concatenate([word, pair, triple]), return_inverse=True)
-    order = np.argsort(counted["shard"].to_numpy())
-    joined = counted["totals"].to_pylist()
-    totals = np.concatenate([_values(joined[k], np.int64) for k in order])
-    every, totals = int(totals[0]), totals[1:]
-    at_word, at_pair, at_triple = np.split(place, [len(word), len(word) + len(pair)])
+    of_triples = counted["triples"].to_numpy()
+    every, words, pairs = _elsewhere(word, owner, follows, pair, _totals(counted.filter(pa.array(~of_triples))))
     lengths = np.bincount(owner, minlength=len(rows))
-    words = totals[at_word] - _own_counts(owner, at_word, len(keys))
     others = np.maximum(every - lengths[owner], 1)
     # A word met nowhere else counts as half a time.
     scores = np.log(np.maximum(words, 0.5) / others)
     scores[follows] += np.log(BACKOFF)
-    pairs = totals[at_pair] - _own_counts(owner[follows], at_pair, len(keys))
     seen = pairs > 0
     scores[follows[seen]] = np.log(pairs[seen] / words[follows[seen] - 1])
     scores[thirds] += np.log(BACKOFF)
     before = np.zeros(len(word), np.int64)
     before[follows] = pairs
-    triples = totals[at_triple] - _own_counts(owner[thirds], at_triple, len(keys))
+    shared = _shared(len(word), follows, pairs, thirds)
+    thirds, keys = thirds[shared], np.unique(triple[shared], return_inverse=True)[1]
+    triples = _totals(counted.filter(pa.array(of_triples)))[keys] - _own_counts(owner[thirds], keys, len(keys))
     seen = triples > 0
     scores[thirds[seen]] = np.log(triples[seen] / before[thirds[seen] - 1])
     sums = np.bincount(owner, weights=scores, minlength=len(rows))
@@ -143,17 +177,27 @@ def backoff_scores(documents: DataFrame) -> DataFrame:
     the word's share of all words. Returns ``doc_id``, ``n_words``, ``log_score`` (the sum of
     logarithms) and ``word_score`` (their mean; null for texts without words).
     """
-    blocks = max(1, -(-documents.count() // BLOCK_DOCUMENTS))
+    size = documents.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    blocks = max(1, -(-size["rows"] // BLOCK_DOCUMENTS), -(-size["bytes"] // BLOCK_BYTES))
     bits = (blocks - 1).bit_length()
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    # The text takes part, so that documents with the same id don't all meet in one block.
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
     dealt = documents.select("doc_id", "text", block.alias("block")).repartition(blocks, "block")
 
     def explode(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         return _explode(key[0].as_py(), rows, bits)
 
-    grams = dealt.groupBy("block").applyInArrow(explode, "block long, shard long, keys binary, counts binary")
-    totals = grams.groupBy("shard").applyInArrow(_add_up, "block long, shard long, totals binary")
-    scored = dealt.groupBy("block").cogroup(totals.groupBy("block"))
+    def explode_triples(key: tuple[pa.Scalar, ...], rows: pa.Table, counted: pa.Table) -> pa.Table:
+        return _explode_triples(key[0].as_py(), rows, counted, bits)
+
+    def added_up(grams: DataFrame) -> DataFrame:
+        return grams.groupBy("shard").applyInArrow(_add_up, "block long, shard long, totals binary")
+
+    grams = "block long, shard long, keys binary, counts binary"
+    totals = added_up(dealt.groupBy("block").applyInArrow(explode, grams))
+    triples = added_up(dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(explode_triples, grams))
+    counted = totals.withColumn("triples", F.lit(False)).union(triples.withColumn("triples", F.lit(True)))
+    scored = dealt.groupBy("block").cogroup(counted.groupBy("block"))
     return scored.applyInArrow(_score, "doc_id long, n_words long, log_score double, word_score double")
 
 
