@@ -51,16 +51,18 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """64-bit values with their first bytes together, then their second ones, and so on.
+    """64-bit values with their first bytes together, then their second ones, and so on, compressed; their number comes first.
 
-    The high bytes of sorted hashes and of counts hardly change, so the shuffle compresses them away.
+    The high bytes of sorted hashes and of counts hardly change, so little is left of them.
     """
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    planes = values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _values(planes: bytes, kind: type) -> np.ndarray:
     """The values of ``_planes``."""
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+    whole = pa.decompress(planes[8:], int.from_bytes(planes[:8], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(whole, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
 
 
 def _shard_bounds(keys: np.ndarray, bits: int) -> np.ndarray:
