@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.texts import mixed, text_chunks, word_bounds, word_hashes
+from ridgeline.llm.texts import bound_batches, mixed, text_chunks, word_bounds, word_hashes
 from ridgeline.session import read_table
 
 BACKOFF = 0.4
@@ -50,19 +50,36 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return word, owner, follows, pair, thirds, mixed(before[thirds - 1] * _TRIPLE + word[thirds]) | np.uint64(1)
 
 
+def _packed(data: bytes) -> bytes:
+    """Compressed bytes after their number. An entropy coder makes them a good deal smaller than the shuffle's own codec."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = [_packed((x or "").encode()) for x in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("block"), pa.array(packed, pa.binary())], ["doc_id", "block", "packed"])
+
+
+def _texts(rows: pa.Table) -> pa.Array:
+    return pa.array([_unpacked(x) for x in rows["packed"].to_pylist()], pa.large_binary()).cast(pa.large_string())
+
+
 def _planes(values: np.ndarray) -> bytes:
-    """64-bit values with their first bytes together, then their second ones, and so on, compressed; their number comes first.
+    """64-bit values, packed, with their first bytes together, then their second ones, and so on.
 
     The high bytes of sorted hashes and of counts hardly change, so little is left of them.
     """
-    planes = values.view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+    return _packed(values.view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def _values(planes: bytes, kind: type) -> np.ndarray:
     """The values of ``_planes``."""
-    whole = pa.decompress(planes[8:], int.from_bytes(planes[:8], "little"), codec="zstd", asbytes=True)
-    return np.frombuffer(whole, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(_unpacked(planes), np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
 
 
 def _shard_bounds(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -87,14 +104,14 @@ def _sharded(block: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.
 
 def _explode(block: int, rows: pa.Table, bits: int) -> pa.Table:
     """The distinct words and pairs of a block."""
-    word, _, _, pair, _, _ = _grams(rows["text"])
+    word, _, _, pair, _, _ = _grams(_texts(rows))
     keys, counts = np.unique(np.concatenate([word, pair]), return_counts=True)
     return _sharded(block, np.concatenate(([_ANY], keys)), np.concatenate(([len(word)], counts)), bits)
 
 
 def _explode_triples(block: int, rows: pa.Table, counted: pa.Table, bits: int) -> pa.Table:
     """The distinct triples of a block that another document may have, given the totals of its words and pairs."""
-    word, owner, follows, pair, thirds, triple = _grams(rows["text"])
+    word, owner, follows, pair, thirds, triple = _grams(_texts(rows))
     _, _, pairs = _elsewhere(word, owner, follows, pair, _totals(counted))
     keys, counts = np.unique(triple[_shared(len(word), follows, pairs, thirds)], return_counts=True)
     return _sharded(block, keys, counts, bits)
@@ -141,7 +158,7 @@ def _shared(size: int, follows: np.ndarray, pairs: np.ndarray, thirds: np.ndarra
 
 def _score(rows: pa.Table, counted: pa.Table) -> pa.Table:
     """Score the documents of a block, given the totals of its n-grams."""
-    word, owner, follows, pair, thirds, triple = _grams(rows["text"])
+    word, owner, follows, pair, thirds, triple = _grams(_texts(rows))
     of_triples = counted["triples"].to_numpy()
     every, words, pairs = _elsewhere(word, owner, follows, pair, _totals(counted.filter(pa.array(~of_triples))))
     lengths = np.bincount(owner, minlength=len(rows))
@@ -184,7 +201,9 @@ def backoff_scores(documents: DataFrame) -> DataFrame:
     bits = (blocks - 1).bit_length()
     # The text takes part, so that documents with the same id don't all meet in one block.
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
-    dealt = documents.select("doc_id", "text", block.alias("block")).repartition(blocks, "block")
+    bound_batches(documents.sparkSession)
+    texts = documents.select("doc_id", "text", block.alias("block"))
+    dealt = texts.mapInArrow(_pack_texts, "doc_id long, block long, packed binary").repartition(blocks, "block")
 
     def explode(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         return _explode(key[0].as_py(), rows, bits)
