@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.logs import ACCESS_FIELDS, parse_access_log
 from ridgeline.operators.cleaning import fill_nulls, rows_with_nulls
 from ridgeline.operators.aggregates import null_counts_exprs, null_profile
+from ridgeline.operators.series import seasonal_baseline
 from ridgeline.session import configure, read_table, run_dir
 
 log = logging.getLogger(__name__)
@@ -107,6 +108,25 @@ def access_log_sessions(spark: SparkSession, root: str) -> DataFrame:
     return host_visits(access_log_parse(spark, root))
 
 
+# An hour is compared with the same one on so many days before and after, and
+# is unusual at more than so many times their usual distance from the median.
+BASELINE_DAYS = 14
+UNUSUAL = 5
+
+
+def unusual_hours(parsed: DataFrame) -> DataFrame:
+    """Requests per hour, silent hours included, with what is usual for the hour and whether they differ from it."""
+    number = F.floor(F.unix_seconds("time") / 3600).alias("hour")
+    counts = parsed.where("time is not null").groupBy(number).agg(F.count(F.lit(1)).alias("count"))
+    hours = seasonal_baseline(counts, BASELINE_DAYS, UNUSUAL).withColumnRenamed("count", "requests")
+    return hours.withColumn("hour", F.timestamp_seconds(F.col("hour") * 3600))
+
+
+def access_log_unusual_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of the access log with their requests, compared with the same hour on the days around."""
+    return unusual_hours(access_log_parse(spark, root))
+
+
 _PARSE_SELECT = r"""
 SELECT {value}
   CASE WHEN regexp_matches(value, '^(\S+)\s') THEN regexp_extract(value, '^(\S+)\s', 1) END AS host,
@@ -147,3 +167,14 @@ ACCESS_LOG_SESSIONS_SQL = (
     "count(*) FILTER (WHERE status >= 400) AS errors, CAST(sum(coalesce(content_size, 0)) AS BIGINT) AS bytes "
     "FROM v GROUP BY host, visit"
 )
+
+ACCESS_LOG_UNUSUAL_HOURS_SQL = (
+    "WITH c AS (SELECT CAST(floor(epoch(time) / 3600) AS BIGINT) AS h, count(*) AS n FROM (" + ACCESS_LOG_PARSE_SQL + ") WHERE time IS NOT NULL GROUP BY 1), "
+    "s AS (SELECT r.h, coalesce(n, 0) AS n FROM (SELECT unnest(generate_series(min(h), max(h))) AS h FROM c) r LEFT JOIN c USING (h)), "
+    "o AS (SELECT a.h, b.n FROM s a JOIN s b ON b.h <> a.h AND (b.h - a.h) % 24 = 0 AND abs(b.h - a.h) <= 336), "
+    "e AS (SELECT h, median(n) AS expected, max(n) AS most FROM o GROUP BY h), "
+    "d AS (SELECT h, median(abs(n - expected)) AS spread FROM o JOIN e USING (h) GROUP BY h) "
+    "SELECT to_timestamp(h * 3600) AS hour, n AS requests, CAST(expected AS DOUBLE) AS expected, CAST(spread AS DOUBLE) AS spread, "
+    "coalesce(abs(n - expected) > 5 * greatest(spread, 1), false) AS unusual "
+    "FROM s LEFT JOIN e USING (h) LEFT JOIN d USING (h) WHERE n > 0 OR most > 0"
+)

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.logs import epoch_bucket, message_text, response_is, split_log_message, url_extension
+from ridgeline.functions.logs import EPOCH_SECONDS, epoch_bucket, message_text, response_is, split_log_message, url_extension
 from ridgeline.operators.aggregates import count_by, filtered_counts, first_k_groups, smallest_rows, top_k_by_count
-from ridgeline.session import configure, read_table
+from ridgeline.session import configure, read_table, run_dir
 
 WEBLOG_TOPIC = "weblogs"
 
@@ -118,6 +118,54 @@ def weblog_unique_hosts_approx(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Size of a summary of hosts (2**14 registers): its estimates have a standard error of 0.8%.
+SUMMARY_BITS = 14
+
+
+def write_host_summaries(rows: DataFrame, path: str) -> None:
+    """Add a summary of the hosts of each hour to those at ``path``, which stand in for the messages from then on.
+
+    An hour may have several, from different deliveries; they count as one.
+    """
+    seconds = F.col("time").try_cast("bigint")
+    hour = F.floor(F.when(seconds.between(*EPOCH_SECONDS), seconds) / 3600).alias("hour")
+    hosts = rows.select(hour, "host").dropna().groupBy("hour").agg(F.hll_sketch_agg("host", SUMMARY_BITS).alias("hosts"))
+    hosts.write.mode("append").parquet(path)
+
+
+def hosts_between(summaries: DataFrame, first: int, last: int) -> DataFrame:
+    """Estimated number of different hosts from the hour ``first`` to ``last`` (hours since 1970), both included."""
+    merged = summaries.where(F.col("hour").between(first, last)).agg(F.hll_union_agg("hosts").alias("hosts"))
+    return merged.select(F.coalesce(F.hll_sketch_estimate("hosts"), F.lit(0)).cast("long").alias("hosts"))
+
+
+def _spans(summaries: DataFrame, step: int, parts: int) -> DataFrame:
+    """For each hour, the merged summaries of ``parts`` hours, ``step`` apart, of which it is the last."""
+    later = F.explode(F.sequence(F.lit(0), F.lit(step * (parts - 1)), F.lit(step))).alias("_later")
+    sent = summaries.select("hour", "hosts", later).withColumn("hour", F.col("hour") + F.col("_later"))
+    return sent.groupBy("hour").agg(F.hll_union_agg("hosts").alias("hosts"))
+
+
+def rolling_hosts(summaries: DataFrame) -> DataFrame:
+    """For every hour with hosts, the estimated number in the 24 and the 168 hours that end with it.
+
+    A week is merged from seven days, so a summary is copied 31 times, not 168.
+    """
+    days = _spans(summaries, 1, 24)
+    weeks = _spans(days, 24, 7)
+    hour = F.date_format(F.timestamp_seconds(F.col("hour") * 3600), HOUR_PATTERN).alias("hour")
+    sizes = [F.hll_sketch_estimate(f"{name}.hosts").cast("long").alias(f"hosts_{name}") for name in ("day", "week")]
+    found = summaries.select("hour").distinct().join(days.alias("day"), "hour").join(weeks.alias("week"), "hour")
+    return found.select(hour, *sizes)
+
+
+def weblog_rolling_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated hosts of the last day and week at every hour, from stored summaries of the hours."""
+    path = run_dir(spark, "weblog_rolling_hosts") + "/hosts"
+    write_host_summaries(weblog_rows(spark, root), path)
+    return rolling_hosts(spark.read.parquet(path))
+
+
 WEBLOG_ROWS_CTE = r"""
 WITH w AS (
   SELECT msg_offset, string_split(decode(value), ',') AS p FROM topic_messages WHERE topic = 'weblogs'
