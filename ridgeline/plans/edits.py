@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.records import one_json_object
 from ridgeline.operators.aggregates import count_by
+from ridgeline.operators.graph import walk_scores
 from ridgeline.session import configure, read_table, run_dir
 from ridgeline.sinks.files import parquet_overwrite
 
@@ -135,6 +136,33 @@ def edits_top_pages(spark: SparkSession, root: str) -> DataFrame:
     return top_pages(edit_events(spark, root).where("_valid"))
 
 
+def related_pages(events: DataFrame, country: str = HUMAN_COUNTRY) -> DataFrame:
+    """All pages by how closely shared editors tie them to the pages edited from ``country``.
+
+    The score is the chance that a walk from page to editor to page, begun at one
+    of those pages, ends there. Robots' edits don't count. Without such a page there are no rows.
+    """
+    page = ["channel", "page"]
+    edits = events.where(~F.col("isRobot")).dropna(subset=[*page, "user"])
+    path = run_dir(events.sparkSession, "related_pages")
+    here = F.coalesce(F.col("countryName") == country, F.lit(False))
+    edits.groupBy(*page, "user").agg(F.max(here).alias("_start")).write.parquet(path + "/editors")
+    editors = events.sparkSession.read.parquet(path + "/editors")
+    editors.groupBy(*page).agg(F.max("_start").alias("_start")).withColumn("a", F.monotonically_increasing_id()).write.parquet(path + "/pages")
+    pages = events.sparkSession.read.parquet(path + "/pages")
+    links = editors.join(pages, page).select("a", F.col("user").alias("b"))
+    starts = pages.where("_start").select("a")
+    if starts.isEmpty():
+        pages = pages.where("false")
+    scores = walk_scores(links, starts)
+    return pages.join(scores, "a", "left").select(*page, F.coalesce("score", F.lit(0.0)).alias("score"))
+
+
+def edits_related_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages ranked by the editors that they share with pages edited from the United States."""
+    return related_pages(edit_events(spark, root).where("_valid"))
+
+
 def _field_sql(name: str, dtype: str) -> str:
     """DuckDB expression reading one JSON field with its type (null when it does not fit)."""
     if dtype == "string":
