@@ -12,6 +12,8 @@ STOP = 0.5
 #: Scores are right to this part of themselves, or to ``LEAST``.
 TOLERANCE = 5e-4
 LEAST = 5e-10
+#: Steps of the walk between two looks at the scores.
+STEPS = 3
 
 
 def walk_scores(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -33,16 +35,18 @@ def walk_scores(links: DataFrame, starts: DataFrame) -> DataFrame:
     state = starts.select("a", F.lit(1 / max(count, 1)).alias("now"), F.lit(STOP / max(count, 1)).alias("score")).checkpoint()
     going = 1 - STOP
     while count:
-        there = state.join(links, "a").groupBy("b").agg(F.sum(F.col("now") / F.col("_a")).alias("_there"))
-        back = there.join(links, "b").groupBy("a").agg(F.sum(F.col("_there") / F.col("_b")).alias("_next"))
-        # A walker can come back to where it was, so no node is ever lost.
-        state = back.join(state, "a", "left").select(
-            "a",
-            F.col("_next").alias("now"),
-            (F.coalesce("score", F.lit(0.0)) + going * STOP * F.col("_next")).alias("score"),
-            F.coalesce(F.abs(F.col("_next") - F.col("now")) / F.col("now"), F.lit(float("inf"))).alias("_change"),
-        ).checkpoint()
-        going *= 1 - STOP
+        for _ in range(STEPS):
+            there = state.join(links, "a").groupBy("b").agg(F.sum(F.col("now") / F.col("_a")).alias("_there"))
+            back = there.join(links, "b").groupBy("a").agg(F.sum(F.col("_there") / F.col("_b")).alias("_next"))
+            # A walker can come back to where it was, so no node is ever lost.
+            state = back.join(state, "a", "left").select(
+                "a",
+                F.col("_next").alias("now"),
+                (F.coalesce("score", F.lit(0.0)) + going * STOP * F.col("_next")).alias("score"),
+                F.coalesce(F.abs(F.col("_next") - F.col("now")) / F.col("now"), F.lit(float("inf"))).alias("_change"),
+            )
+            going *= 1 - STOP
+        state = state.checkpoint()
         change, rest = state.agg(F.max("_change"), F.max(going * F.col("now") / F.col("score"))).first()
         if change * min(rest, 1) <= TOLERANCE or going <= LEAST:
             break
