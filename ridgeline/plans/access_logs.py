@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.logs import ACCESS_FIELDS, parse_access_log
 from ridgeline.operators.cleaning import fill_nulls, rows_with_nulls
 from ridgeline.operators.aggregates import null_counts_exprs, null_profile
+from ridgeline.operators.sequences import frequent_paths
 from ridgeline.operators.series import seasonal_baseline
 from ridgeline.session import configure, read_table, run_dir
 
@@ -108,6 +109,30 @@ def access_log_sessions(spark: SparkSession, root: str) -> DataFrame:
     return host_visits(access_log_parse(spark, root))
 
 
+# Click paths are returned if so large a part of the visits contain them, up to so many pages.
+SHARED_BY = 0.02
+LONGEST_PATH = 5
+
+
+def visit_clicks(parsed: DataFrame) -> DataFrame:
+    """The requests for a page (``item``) with the visit (``group``) that they belong to and their ``time`` in seconds."""
+    path = run_dir(parsed.sparkSession, "visit_clicks")
+    visits = host_visits(parsed).select("host", F.unix_seconds("started").alias("started"), F.unix_seconds("ended").alias("ended"))
+    visits.withColumn("group", F.monotonically_increasing_id()).write.parquet(path)
+    # A click meets the visits of its hour, not all of a host's.
+    hours = F.explode(F.sequence(F.floor(F.col("started") / 3600), F.floor(F.col("ended") / 3600))).alias("hour")
+    visits = parsed.sparkSession.read.parquet(path).select("*", hours)
+    clicks = parsed.where("path is not null").select("host", F.unix_seconds("time").alias("time"), F.col("path").alias("item")).distinct()
+    met = clicks.withColumn("hour", F.floor(F.col("time") / 3600)).join(visits, ["host", "hour"])
+    return met.where("time between started and ended").select("group", "time", "item")
+
+
+def access_log_click_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that many visits request one after the other, with the number of these visits."""
+    paths = frequent_paths(visit_clicks(access_log_parse(spark, root)), SHARED_BY, LONGEST_PATH)
+    return paths.select(F.col("path").alias("pages"), "length", F.col("groups").alias("visits"))
+
+
 # An hour is compared with the same one on so many days before and after, and
 # is unusual at more than so many times their usual distance from the median.
 BASELINE_DAYS = 14
