@@ -2,12 +2,15 @@
 
 Patterns find assigned passwords and tokens, access keys and long hexadecimal
 runs. Other strings are judged by the Shannon entropy of a window that slides
-over them: counts of the characters in the window are updated by the one that
-enters and the one that leaves. Strings on an allow-list are not reported.
+over them: it is updated by the character that enters and the one that leaves.
+Strings on an allow-list are not reported. Time grows in proportion to the text,
+however long its strings are and however many.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,28 +24,44 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 WINDOW = 20
-#: Runs to look at; and by the letters in them, the bits per character from which a window looks random.
-#: 99 of 100 random windows reach those of text: of 62 symbols in mixed case, of 32 in one case.
+#: Runs to look at. They begin where no character before belongs to them, and end where none after does.
 CLASSES = {
-    "hexadecimal": (r"(?<![0-9A-Za-z])[0-9A-F]{24,}(?![0-9A-Za-z])", {"": 3.0}),
-    "text": (r"[A-Za-z0-9+/_-]{20,}={0,2}", {"[a-z].*[A-Z]|[A-Z].*[a-z]": 3.64, "[a-z]": 3.34, "[A-Z]": 3.34}),
+    "hexadecimal": r"(?<![0-9A-Za-z{0}])[0-9A-F]{{24,}}+(?![0-9A-Za-z{0}])",
+    "text": r"(?<![A-Za-z0-9+/_{0}-])[A-Za-z0-9+/_-]{{20,}}+={{0,2}}+(?!{0})",
 }
+#: Stands for each character that a pattern covers. It is no character of any text.
+COVERED = "￿"
+#: Bits per character from which a window looks random: in hexadecimal runs, and in text with letters of both cases or of one.
+#: 99 of 100 random windows reach those of text: of 62 symbols in mixed case, of 32 in one case.
+HEXADECIMAL_BITS, MIXED_BITS, ONE_CASE_BITS = 3.0, 3.64, 3.34
 #: Strings that look random but are no secrets: without digits or without letters, paths of words, and well-known examples.
-ALLOWED = r"^[^0-9]*$|^[^A-Za-z]*$|EXAMPLE|^[a-z]+([/_-][a-z0-9]{1,12})+$"
+ALLOWED = r"^[^0-9]*+$|^[^A-Za-z]*+$|EXAMPLE|^[a-z]++(?:[/_-][a-z0-9]{1,12}+)++$"
 
+#: Matches are put together in pieces of so many, since an array is copied whenever it grows.
+PIECE = 256
 
-def spans(text: Column, kind: int, pattern: str, group: int = 0, least: int = 0) -> Column:
-    """Matches of ``pattern`` as (start, kind, end, value) in characters, where ``group`` has ``least`` or more.
 
-    Matches are found from the left and do not overlap. The positions follow
-    from the lengths of the matches and of what lies between them.
-    """
+def _bound(value: Column, use) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _parts(text: Column, pattern: str, group: int = 0) -> Column:
+    """What lies before each match of ``pattern``, the match (null after the last one) and its ``group``."""
     expression = F.lit(pattern)
-    parts = F.arrays_zip(
+    return F.arrays_zip(
         F.split(text, pattern).alias("gap"),
         F.regexp_extract_all(text, expression, F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, expression, F.lit(group)).alias("value"),
     )
+
+
+def spans(text: Column, kind: int, pattern: str, group: int = 0, least: int = 0) -> Column:
+    """Matches of ``pattern`` as (start, kind, end, value) in characters, where ``group`` has ``least`` or more.
+
+    Matches are found from the left and do not overlap. The positions follow
+    from the lengths of the matches and of what lies between them.
+    """
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
 
     def step(state: Column, part: Column) -> Column:
@@ -52,33 +71,55 @@ def spans(text: Column, kind: int, pattern: str, group: int = 0, least: int = 0)
         kept = F.when(F.length(part["value"]) >= least, F.array(found)).otherwise(none)
         return F.struct(end.alias("at"), F.concat(state["found"], kept).alias("found"))
 
+    def piece(state: Column, parts: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), none.alias("found"))
+        return F.aggregate(parts, start, step, lambda x: F.struct(x["at"].alias("at"), F.concat(state["found"], x["found"]).alias("found")))
+
+    def pieces(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(PIECE)), lambda at: F.slice(parts, at, F.lit(PIECE)))
+
     start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda x: x["found"])).otherwise(none)
+    found = F.aggregate(_bound(_parts(text, pattern, group), pieces), start, piece, lambda x: x["found"])
+    return F.when(text.rlike(pattern), found).otherwise(none)
+
+
+def covered(text: Column, pattern: str, group: int, least: int) -> Column:
+    """The text with ``COVERED`` for each character of the matches that ``spans`` finds."""
+
+    def written(part: Column) -> Column:
+        whole = F.coalesce(part["whole"], F.lit(""))
+        kept = F.length(part["value"]) >= least
+        return F.concat(part["gap"], F.when(kept, F.repeat(F.lit(COVERED), F.length(whole))).otherwise(whole))
+
+    return F.when(text.rlike(pattern), F.array_join(F.transform(_parts(text, pattern, group), written), "")).otherwise(text)
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any ``window`` characters of an ASCII string."""
+    """The highest Shannon entropy, in bits per character, of any ``window`` characters of a string.
 
-    def weight(n: Column) -> Column:
-        return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
+    As the window moves, one character leaves it and one enters. How often the others
+    in the window are the same tells how much the sum of n * log2(n) over the counts n changes.
+    """
+    weights = [n * math.log2(n) if n else 0.0 for n in range(window + 1)]
+    growth = F.array(*(F.lit(b - a) for a, b in zip(weights, weights[1:])))
+
+    def changes(characters: Column) -> Column:
+        def change(came: Column, at: Column) -> Column:
+            others = F.slice(characters, F.greatest(at - window + 2, F.lit(1)), F.least(at, F.lit(window - 1)))
+
+            def grown(character: Column) -> Column:
+                return F.get(growth, F.size(F.filter(others, lambda x: x == character)))
+
+            return grown(came) - F.when(at >= window, grown(F.get(characters, at - window))).otherwise(F.lit(0.0))
 
-    def code(at: Column) -> Column:
-        return F.when(at > 0, F.ascii(F.substring(value, at, F.lit(1)))).otherwise(F.lit(0))
+        return F.transform(characters, change)
 
-    def step(state: Column, at: Column) -> Column:
-        came, went = code(at), code(at - window)
-        counts = F.transform(
-            state["counts"], lambda n, k: n + F.when(k == came, 1).otherwise(0) - F.when((k == went) & (went > 0), 1).otherwise(0)
-        )
-        more, less = F.element_at(counts, came + 1), F.element_at(counts, went + 1)
-        gained = weight(more) - weight(more - 1)
-        lost = F.when(went > 0, weight(less + 1) - weight(less)).otherwise(F.lit(0.0))
-        total = state["total"] + F.when(came == went, F.lit(0.0)).otherwise(gained - lost)
-        entropy = F.when(at >= window, F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["most"], entropy).alias("most"))
+    def step(state: Column, change: Column) -> Column:
+        total, at = state["total"] + change, state["at"] + 1
+        return F.struct(at.alias("at"), total.alias("total"), F.when(at >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
 
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda x: x["most"])
+    start = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("total"), F.lit(weights[-1]).alias("least"))
+    return F.aggregate(_bound(F.split(value, ""), changes), start, step, lambda x: math.log2(window) - x["least"] / window)
 
 
 def _written(found: Column, kinds: list[str]) -> Column:
@@ -96,24 +137,24 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     (of the patterns' spans, written as kind:start:end) and ``spans``, which
     also has the random-looking strings that no pattern covers.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = documents.select(
-        "doc_id",
-        *(spans(text, k, *rule).alias(name) for k, (name, rule) in enumerate(PATTERNS.items())),
-        *(spans(text, len(PATTERNS) + k, rule[0]).alias(name) for k, (name, rule) in enumerate(CLASSES.items())),
-    )
-    base = F.concat(*PATTERNS)
-    rows = rows.withColumn("base", base)
-
-    def random_looking(name: str, bits: dict[str, float]) -> Column:
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.col("text")
+    rows = rows.select("doc_id", *(spans(text, k, *rule).alias(name) for k, (name, rule) in enumerate(PATTERNS.items())), text.alias("open"))
+    for rule in PATTERNS.values():
+        rows = rows.withColumn("open", covered(F.col("open"), *rule))
+    classes = (spans(F.col("open"), len(PATTERNS) + k, runs.format(COVERED)).alias(name) for k, (name, runs) in enumerate(CLASSES.items()))
+    rows = rows.select("doc_id", *PATTERNS, *classes).withColumn("base", F.concat(*PATTERNS))
+
+    def random_looking(name: str) -> Column:
         def judge(x: Column) -> Column:
-            least = F.coalesce(*(F.when(x["value"].rlike(letters), F.lit(n)) for letters, n in bits.items()))
-            free = ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-            return free & F.when(x["value"].rlike(ALLOWED), F.lit(False)).otherwise(window_entropy(x["value"]) >= least)
+            value = x["value"]
+            least = F.when(value.rlike("[a-z]") & value.rlike("[A-Z]"), MIXED_BITS).otherwise(ONE_CASE_BITS)
+            least = F.lit(HEXADECIMAL_BITS) if name == "hexadecimal" else least
+            return F.when(value.rlike(ALLOWED), F.lit(False)).otherwise(window_entropy(value) >= least)
 
         return F.filter(name, judge)
 
-    more = F.concat(*(random_looking(name, bits) for name, (_, bits) in CLASSES.items()))
+    more = F.concat(*map(random_looking, CLASSES))
     kinds = [*PATTERNS, *CLASSES]
     return rows.select(
         "doc_id",
