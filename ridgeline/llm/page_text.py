@@ -9,6 +9,8 @@ the cells of a table line up in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -16,6 +18,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgeline.llm.texts import bound_batches
 from ridgeline.session import read_table
 
 #: Quotes hold a value only right after the equals sign; elsewhere they are characters like others.
@@ -23,7 +26,8 @@ _VALUE = r"=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*))"
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:{_VALUE}|[^>])*+)>|<[!?/][^>]*>", re.S)
 _ATTRIBUTE = re.compile(rf"([^\s=/>]+)(?:\s*{_VALUE})?")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title".split())
@@ -66,55 +70,82 @@ class Element:
                 return unescape(found[2] or found[3] or found[4] or "")
         return None
 
-    def visible(self) -> bool:
-        """Whether a reader sees the element."""
+    def displayed(self) -> bool:
+        """Whether the element takes part in the layout; if not, nothing in it does."""
         if self.name in UNSEEN:
             return False
         if not self.attributes or not re.search("hidden|none", self.attributes, re.I):
             return True
         kind = self.name == "input" and self.attribute("type") == "hidden"
-        return not (kind or self.attribute("hidden") is not None or _HIDDEN_STYLE.search(self.attribute("style") or ""))
+        return not (kind or self.attribute("hidden") is not None or _NO_DISPLAY.search(self.attribute("style") or ""))
 
+    def visible(self, around: bool) -> bool:
+        """Whether text in the element is seen; unless the element says so itself, it is as ``around`` it."""
+        if "visibility" not in self.attributes.lower():
+            return around
+        said = _VISIBILITY.findall(self.attribute("style") or "")
+        return said[-1].lower() not in ("hidden", "collapse") if said else around
 
-def _close(open_elements: list[Element], names: set[str], within: set[str]) -> None:
-    """End the outermost open element of ``names`` that no element of ``within`` holds, and all inside it."""
-    for k in range(len(open_elements) - 1, 0, -1):
-        if open_elements[k].name in within:
-            break
-        if open_elements[k].name in names:
-            del open_elements[k:]
+
+class OpenElements:
+    """The elements that are open while a page is read, each within the one before."""
+
+    def __init__(self, root: Element) -> None:
+        self.stack = [root]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where the elements of each name are
+
+    def open(self, element: Element) -> None:
+        """Add an element within the innermost one."""
+        self.places[element.name].append(len(self.stack))
+        self.stack.append(element)
+
+    def close(self, names: set[str], within: set[str] = frozenset()) -> None:
+        """End the outermost open element of ``names`` that no element of ``within`` holds, and all inside it."""
+        holder = max((self.places[k][-1] for k in within if self.places[k]), default=0)
+        inside = [self.places[k][at] for k in names if (at := bisect_right(self.places[k], holder)) < len(self.places[k])]
+        self._close_from(min(inside, default=len(self.stack)))
+
+    def close_innermost(self, name: str) -> None:
+        """End the innermost open element of a name, if there is one, and all inside it."""
+        if self.places[name]:
+            self._close_from(self.places[name][-1])
+
+    def _close_from(self, place: int) -> None:
+        while len(self.stack) > place:
+            self.places[self.stack.pop().name].pop()
 
 
 def parse(html: str) -> Element:
     """The tree of a page; wrong or missing tags never fail."""
     root = Element("page")
-    stack = [root]
-    at = 0
-    while found := _MARKUP.search(html, at):
+    opened = OpenElements(root)
+    at, last = 0, html.rfind(">") + 1  # no tag ends after that
+    while found := _MARKUP.search(html, at, last):
+        inner = opened.stack[-1].children
         if found.start() > at:
-            stack[-1].children.append(unescape(html[at : found.start()]))
+            inner.append(unescape(html[at : found.start()]))
         at = found.end()
         name = (found[2] or "").lower()
         if not name:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                at = len(html)  # a comment that never ends
             continue
         if found[1]:
-            if any(x.name == name for x in stack[1:]):
-                while stack.pop().name != name:
-                    pass
+            opened.close_innermost(name)
             continue
         if name in IMPLIED:
-            _close(stack, *IMPLIED[name])
+            opened.close(*IMPLIED[name])
         if name in BLOCKS:
-            _close(stack, {"p"}, _HOLDS_P)
+            opened.close({"p"}, _HOLDS_P)
         element = Element(name, found[3])
-        stack[-1].children.append(element)
+        opened.stack[-1].children.append(element)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             element.children.append(html[at : end.start() if end else len(html)])
             at = end.end() if end else len(html)
         elif name not in VOID:
-            stack.append(element)
-    stack[-1].children.append(unescape(html[at:]))
+            opened.open(element)
+    opened.stack[-1].children.append(unescape(html[at:].partition("<!--")[0]))
     return root
 
 
@@ -164,19 +195,21 @@ def render(root: Element) -> str:
     """All visible text of a tree."""
     outs, tables, lists = [Lines()], [], []
     preformatted = 0
-    steps: list[tuple[Element | str, bool]] = [(root, True)]
+    steps: list[tuple[Element | str, bool, bool]] = [(root, True, True)]
     while steps:
-        node, enter = steps.pop()
+        node, enter, seen = steps.pop()
         out = outs[-1]
         if isinstance(node, str):
-            out.write(node, preformatted > 0)
+            if seen:
+                out.write(node, preformatted > 0)
             continue
         name = node.name
         if enter:
-            if not node.visible():
+            if not node.displayed():
                 continue
-            steps.append((node, False))
-            steps += [(child, True) for child in reversed(node.children)]
+            seen = node.visible(seen)
+            steps.append((node, False, seen))
+            steps += [(child, True, seen) for child in reversed(node.children)]
         if name == "br" and enter:
             out.end()
         if name == "pre":
@@ -228,6 +261,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text"])
 
+    bound_batches(pages.sparkSession)
     return pages.select("page_id", "url", "html").mapInArrow(read, "page_id long, url string, text string")
 
 

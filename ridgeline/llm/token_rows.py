@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgeline.llm.texts import bound_batches
 from ridgeline.session import read_table
 
 ROW_TOKENS = 2048
@@ -29,6 +30,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 REMEMBERED_WORDS = 300_000
 
 _TWO_SPACES = re.compile(r"\s\s")
+#: White space of so many characters is cut out, since the pattern would try every length of it.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,6 +49,7 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.kind = np.dtype("<u2" if len(ranks) < 1 << 16 else "<u4")
         self.padding = len(ranks)
         self.known: dict[str, bytes] = {}
@@ -55,6 +59,16 @@ class Encoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the whole text; none for a missing one."""
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text or ""):
+            # White space is one piece, but for its last character if a word follows.
+            end = run.end() - (run.end() < len(text))
+            parts += [self._encode(text[at : run.start()]), np.array(self.whole.encode_ordinary(text[run.start() : end]), self.kind)]
+            at = end
+        rest = self._encode((text or "")[at:])
+        return np.concatenate([*parts, rest]) if parts else rest
+
+    def _encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, self.kind)
         if _TWO_SPACES.search(text):
@@ -147,6 +161,7 @@ def pack_tokens(documents: DataFrame, ranks: dict[bytes, int], width: int = ROW_
     bounds. ``doc_ids`` and ``doc_starts`` tell which tokens of which document a
     segment holds. Documents without text have no tokens and appear in no row.
     """
+    bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
