@@ -112,12 +112,3 @@ def response_is(response: Column, code: int) -> Column:
 def stamp_ingest(now: Column | None = None) -> Column:
     """Ingest time in epoch seconds (the current time unless ``now`` is given)."""
     return F.unix_timestamp(now if now is not None else F.current_timestamp())
-
-
-# Batch ids are the batch's start time as minute-resolution digits.
-BATCH_ID_PATTERN = "yyyyMMddHHmm"
-
-
-def batch_id_at(now: Column | None = None) -> Column:
-    """A ``yyyyMMddHHmm`` batch id for the given time (the current time by default)."""
-    return F.date_format(now if now is not None else F.current_timestamp(), BATCH_ID_PATTERN)

@@ -1,4 +1,4 @@
-"""Row cleaning: null audits and fills, de-duplication and typed casts.
+"""Row cleaning: null audits and fills.
 
 Plain projections, renames and sorts are written directly with ``select``,
 ``alias``, ``drop`` and ``orderBy``; the helpers here carry rules of their own.
@@ -28,13 +28,3 @@ def rows_with_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace nulls per column with the given defaults; other columns are unchanged."""
     return df.fillna(dict(defaults))
-
-
-def dedup_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop exact duplicate rows (or rows equal on ``subset``)."""
-    return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
-
-
-def cast_to_schema(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast the named columns with ``try_cast``: text that does not convert becomes null."""
-    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])

@@ -43,12 +43,6 @@ def join_checked(
     return df.join(side, on, how)
 
 
-def lookup_misses(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``key`` has no entry in ``lookup`` (an anti-join)."""
-    lookup_key = lookup_key or key
-    keys = lookup.select(F.col(lookup_key).alias(key)).distinct()
-    return df.join(keys, key, "left_anti")
-
 
 def join_as_of(events: DataFrame, states: DataFrame, key: str, at: str, since: str) -> DataFrame:
     """``events`` with the columns of the state that was valid for each; with nulls where there was none yet.

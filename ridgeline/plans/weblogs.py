@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.logs import EPOCH_SECONDS, epoch_bucket, message_text, response_is, split_log_message, url_extension
 from ridgeline.operators.aggregates import count_by, filtered_counts, first_k_groups, smallest_rows, top_k_by_count
 from ridgeline.session import configure, read_table, run_dir
+from ridgeline.sinks.tables import insert_append
 
 WEBLOG_TOPIC = "weblogs"
 
@@ -130,7 +131,7 @@ def write_host_summaries(rows: DataFrame, path: str) -> None:
     seconds = F.col("time").try_cast("bigint")
     hour = F.floor(F.when(seconds.between(*EPOCH_SECONDS), seconds) / 3600).alias("hour")
     hosts = rows.select(hour, "host").dropna().groupBy("hour").agg(F.hll_sketch_agg("host", SUMMARY_BITS).alias("hosts"))
-    hosts.write.mode("append").parquet(path)
+    insert_append(hosts, path)
 
 
 def hosts_between(summaries: DataFrame, first: int, last: int) -> DataFrame:

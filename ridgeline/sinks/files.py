@@ -26,10 +26,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
-def csv_append(df: DataFrame, path: str) -> None:
-    """Append headerless CSV files (the cold store's format)."""
-    df.write.mode("append").csv(path)
-
 
 def csv_with_header(df: DataFrame, path: str) -> None:
     """Export as CSV with a header row and no index column, replacing ``path``.

@@ -121,6 +121,30 @@ def keep_current(aggregated: DataFrame, store: KeyedStore, checkpoint: str, trig
     )
 
 
+# URLs that a summary keeps count of. A URL is found, and counted right to that part,
+# if it has more than about 4 in TRACKED_URLS of all requests, however many URLs there are.
+TRACKED_URLS = 16_384
+
+
+def keep_top_urls(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Start the job that keeps the most requested URLs: every micro-batch adds a summary of bounded size."""
+    urls = split_messages(topic_messages(stream, WEBLOG_TOPIC)).select("url").where("url is not null")
+    summary = F.call_function("approx_top_k_accumulate", "url", F.lit(TRACKED_URLS)).alias("urls")
+    return (
+        urls.writeStream.foreachBatch(lambda batch, epoch_id: write_epoch(batch.agg(summary), path, epoch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or REFRESH))
+        .start()
+    )
+
+
+def top_urls(spark: SparkSession, path: str, n: int) -> DataFrame:
+    """The ``n`` most requested URLs so far and their ``count``, from the summaries alone; ties go to the smaller URL."""
+    merged = read_epochs(spark, path).agg(F.call_function("approx_top_k_combine", "urls", F.lit(TRACKED_URLS)).alias("urls"))
+    found = merged.select(F.inline(F.call_function("approx_top_k_estimate", "urls", F.lit(TRACKED_URLS))).alias("url", "count"))
+    return found.orderBy(F.desc("count"), "url").limit(n)
+
+
 # How often a deployed live-count job renews its counts.
 REFRESH = {"processingTime": "60 seconds"}
 

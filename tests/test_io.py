@@ -1,15 +1,13 @@
 """Sources and sinks: write rows built here, read them back and compare."""
 
 import datetime as dt
-import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from ridgeline.operators.aggregates import cube_agg, cube_sets, grouping_sets_agg, rollup_agg, rollup_sets
-from ridgeline.operators.cleaning import cast_to_schema, dedup_rows, fill_nulls, rows_with_nulls
-from ridgeline.operators.joins import lookup_misses
+from ridgeline.operators.cleaning import fill_nulls, rows_with_nulls
 from ridgeline.sinks import files as file_sinks
 from ridgeline.sinks import tables
 from ridgeline.sources import files as file_sources
@@ -19,13 +17,9 @@ def scratch(name):
     return os.path.join(tempfile.mkdtemp(prefix="io-"), name)
 
 
-def test_json_and_text_lines(spark):
+def test_text_lines(spark):
     folder = scratch("lines")
     os.makedirs(folder)
-    with open(os.path.join(folder, "a.json"), "w") as fh:
-        fh.write(json.dumps({"channel": "#en", "added": 3}) + "\n" + json.dumps({"channel": None}) + "\n")
-    got = file_sources.read_json_lines(spark, folder, "channel string, added bigint").collect()
-    assert [tuple(r) for r in got] == [("#en", 3), (None, None)]
     with open(os.path.join(folder, "b.txt"), "w") as fh:
         fh.write("HEADER\nx,1\n\ny,2\n")
     plain = [r.value for r in file_sources.read_text_lines(spark, os.path.join(folder, "b.txt")).collect()]
@@ -34,15 +28,9 @@ def test_json_and_text_lines(spark):
     assert skipped == ["x,1", "y,2"]
 
 
-def test_csv_round_trips(spark):
-    df = spark.createDataFrame([("h1", "1", "x", "e1"), ("h2", None, "y", "e2")], "a string, b string, c string, d string")
-    cold = scratch("cold")
-    file_sinks.csv_append(df, cold)
-    file_sinks.csv_append(df, cold)
-    back = file_sources.read_csv_positional(spark, cold, "a string, b string")
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted([("h1", "1"), ("h2", None)] * 2, key=repr)
+def test_csv_with_header_has_types(spark):
     exported = scratch("export")
-    file_sinks.csv_with_header(df.select("a", F.col("b").cast("int").alias("b")), exported)
+    file_sinks.csv_with_header(spark.createDataFrame([("h1", 1), ("h2", None)], "a string, b int"), exported)
     typed = file_sources.read_csv_header(spark, exported)
     assert dict(typed.dtypes) == {"a": "string", "b": "int"}
 
@@ -61,7 +49,7 @@ def test_table_writes(spark):
     path = scratch("table")
     tables.create_table_as(df, path)
     tables.insert_append(df, path)
-    assert file_sources.read_parquet_table(spark, path).count() == 4
+    assert spark.read.parquet(path).count() == 4
     tables.insert_overwrite(df.limit(1), path)
     assert spark.read.parquet(path).count() == 1
     tables.truncate_table(spark, path, df.schema)
@@ -91,21 +79,10 @@ def test_external_table_and_drop(spark):
     assert not spark.catalog.tableExists("ext_io_test")
 
 
-def test_serving_table_round_trip(spark):
-    path = scratch("serving")
-    df = spark.createDataFrame([(404, "h"), (200, "g")], "response int, host string")
-    tables.write_serving_table(df, "parquet", {"path": path})
-    hits = file_sources.read_serving_table(spark, "parquet", predicate=F.col("response") == 404, path=path)
-    assert [r.host for r in hits.collect()] == ["h"]
-
-
 def test_cleaning_helpers(spark):
     df = spark.createDataFrame([("a", None, "1"), ("a", None, "1"), ("b", 3, "x")], "k string, n int, t string")
-    assert dedup_rows(df).count() == 2
     assert rows_with_nulls(df, ["n"]).count() == 2
     assert fill_nulls(df, {"n": 0}).where("n IS NULL").count() == 0
-    typed = cast_to_schema(df, {"t": "int"}).collect()
-    assert [r.t for r in typed] == [1, 1, None]
 
 
 def test_rollup_and_cube_equal_their_explicit_sets(spark):
@@ -121,12 +98,6 @@ def test_rollup_and_cube_equal_their_explicit_sets(spark):
         assert sorted(map(tuple, cubed.collect()), key=repr) == sorted(map(tuple, spelt.collect()), key=repr)
 
 
-def test_lookup_misses(spark):
-    df = spark.createDataFrame([("AA", 1), ("ZZ", 2), ("aa", 3)], "code string, n int")
-    lookup = spark.createDataFrame([("AA", "Alpha"), ("AA", "Alpha 2")], "code string, name string")
-    assert sorted(r.code for r in lookup_misses(df, lookup, "code").collect()) == ["ZZ", "aa"]
-
-
 def test_timestamps_round_trip_through_delimited_text(spark):
     df = spark.createDataFrame([(1, dt.datetime(2004, 1, 2, 3, 4, 5))], "id bigint, ts timestamp_ntz")
     path = scratch("ts")

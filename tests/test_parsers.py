@@ -84,8 +84,8 @@ def test_xml_shred_keeps_spaces_and_survives_bad_documents(spark):
 
 
 def test_ingest_stamps(spark):
-    from ridgeline.functions.logs import batch_id_at, stamp_ingest
+    from ridgeline.functions.logs import stamp_ingest
 
     df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5),)], "t timestamp")
-    row = df.select(stamp_ingest(F.col("t")).alias("s"), batch_id_at(F.col("t")).alias("b")).first()
-    assert row.s == 1704164645 and row.b == "202401020304"
+    row = df.select(stamp_ingest(F.col("t")).alias("s")).first()
+    assert row.s == 1704164645

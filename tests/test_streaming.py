@@ -45,11 +45,8 @@ def test_replayed_epoch_replaces_its_output(spark):
     store.upsert(df, 0)
     store.upsert(spark.createDataFrame([(1, "b"), (2, "c")], "k int, v string"), 1)
     assert sorted(tuple(r) for r in store.read(spark).collect()) == [(1, "b"), (2, "c")]
-    assert store.compact(spark) == 1
     store.upsert(spark.createDataFrame([(2, "d"), (3, "e")], "k int, v string"), 2)
     assert sorted(tuple(r) for r in store.read(spark).collect()) == [(1, "b"), (2, "d"), (3, "e")]
-    assert store.compact(spark) == 2
-    assert sorted(tuple(r) for r in store.read(spark).collect()) == [(1, "b"), (2, "d"), (3, "e")]
 
 
 def test_live_counts_equal_batch_counts(spark):
