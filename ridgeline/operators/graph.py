@@ -1,4 +1,4 @@
-"""Closeness in a graph of two kinds of nodes, such as pages and the users who edited them."""
+"""Graphs as tables of links: closeness through shared neighbours, and chains of nodes that name the next one."""
 
 from __future__ import annotations
 
@@ -51,3 +51,22 @@ def walk_scores(links: DataFrame, starts: DataFrame) -> DataFrame:
         if change * min(rest, 1) <= TOLERANCE or going <= LEAST:
             break
     return state.select("a", (F.col("score") + going * F.col("now")).alias("score"))
+
+
+def chains(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """All nodes that can be reached from each start, itself included, as different (``start``, ``node``).
+
+    ``links`` name at most one ``next`` for each ``node``; ``starts`` are different ``node``. The
+    links double in length from pass to pass, so a chain of n nodes takes log2(n) passes.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    found = starts.select(F.col("node").alias("start"), "node").checkpoint()
+    links, count = links.select("node", "next").where("next is not null").checkpoint(), found.count()
+    while True:
+        further = found.join(links, "node").select("start", F.col("next").alias("node"))
+        found = found.union(further).distinct().checkpoint()
+        before, count = count, found.count()
+        if count == before:
+            return found
+        onward = links.select(F.col("node").alias("next"), F.col("next").alias("_next"))
+        links = links.join(onward, "next").select("node", F.col("_next").alias("next")).checkpoint()

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.operators.graph import chains
 from ridgeline.operators.ml import (
     assign_clusters,
     drop_null_features,
@@ -136,6 +137,33 @@ def write_sql_tables(tables: dict[str, DataFrame], url: str, properties: dict |
         write_jdbc_typed(df, url, table, column_types, properties)
 
 
+def profiles(pages: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each playlist, followed from its first page to its last, with its pages, tracks and playing time.
+
+    A playlist begins at a page that no other page names as its next one, and is
+    ``complete`` if it ends at a page without a next one. Of a track with several durations the greatest counts.
+    """
+    named = pages.select(F.col("next").alias("page_url")).dropna().distinct()
+    links = pages.select(F.col("page_url").alias("node"), F.col("next").alias("page_url")).join(named.join(pages.select("page_url"), "page_url"), "page_url")
+    starts = pages.join(named, "page_url", "left_anti").select(F.col("page_url").alias("node"))
+    listed = chains(links.withColumnRenamed("page_url", "next"), starts).withColumnRenamed("node", "page_url")
+
+    parts = listed.join(pages.select("page_url", "next", F.transform("items", lambda i: i["track"]["id"]).alias("ids")), "page_url")
+    ends = parts.groupBy("start").agg(F.count(F.lit(1)).alias("pages"), F.max(F.col("next").isNull()).alias("complete"))
+    ids = parts.select("start", F.explode("ids").alias("id")).where("id is not null").groupBy("start", "id").agg(F.count(F.lit(1)).alias("n"))
+    known = docs.groupBy("id").agg(F.max("duration_ms").alias("duration_ms"), F.lit(True).alias("known"))
+    tracks = ids.join(known, "id", "left").groupBy("start").agg(
+        F.sum("n").alias("items"), F.count(F.lit(1)).alias("tracks"), F.count_if(F.col("known").isNull()).alias("unknown"), F.sum("duration_ms").alias("duration_ms")
+    )
+    sums = [F.coalesce(c, F.lit(0)).alias(c) for c in ("items", "tracks", "unknown", "duration_ms")]
+    return ends.join(tracks, "start", "left").select(F.col("start").alias("playlist"), "pages", "complete", *sums)
+
+
+def playlist_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Pages, tracks, repeats, unknown tracks and playing time of every playlist."""
+    return profiles(read_table(spark, root, "playlist_pages"), read_table(spark, root, "track_docs"))
+
+
 def tracks_collect(spark: SparkSession, root: str) -> DataFrame:
     """Wide track rows, exported as CSV; returns the rows."""
     wide = collected(spark, root)
@@ -310,3 +338,23 @@ TRACKS_CSV_RELOAD_SQL = (
     + ", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in AUDIO_FEATURES)
     + ", time_signature FROM wide"
 )
+PLAYLIST_PROFILES_SQL = """
+WITH RECURSIVE walk(playlist, page_url, next) AS (
+  SELECT page_url, page_url, next FROM playlist_pages WHERE page_url NOT IN (SELECT next FROM playlist_pages WHERE next IS NOT NULL)
+  UNION
+  SELECT w.playlist, p.page_url, p.next FROM walk w JOIN playlist_pages p ON w.next = p.page_url
+), ends AS (
+  SELECT playlist, count(*) AS pages, bool_or(next IS NULL) AS complete FROM walk GROUP BY 1
+), ids AS (
+  SELECT playlist, id, count(*) AS n FROM (
+    SELECT w.playlist, unnest(p.items).track.id AS id FROM walk w JOIN playlist_pages p USING (page_url)
+  ) WHERE id IS NOT NULL GROUP BY 1, 2
+), known AS (SELECT id, max(duration_ms) AS d, true AS known FROM track_docs GROUP BY 1
+), sums AS (
+  SELECT playlist, CAST(sum(n) AS BIGINT) AS items, count(*) AS tracks, count(*) FILTER (WHERE known IS NULL) AS unknown,
+         CAST(coalesce(sum(d), 0) AS BIGINT) AS duration_ms
+  FROM ids LEFT JOIN known USING (id) GROUP BY 1
+)
+SELECT playlist, pages, complete, coalesce(items, 0), coalesce(tracks, 0), coalesce(unknown, 0), coalesce(duration_ms, 0)
+FROM ends LEFT JOIN sums USING (playlist)
+"""

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ridgeline.operators.graph import walk_scores
+from ridgeline.operators.graph import chains, walk_scores
 from ridgeline.plans.edits import edit_events, edits_related_pages
 from tests.compare import data_root
 
@@ -47,3 +47,13 @@ def test_related_pages(spark):
     found = {(r.channel, r.page): r.score for r in edits_related_pages(spark, root).collect()}
     assert found.keys() == {p for p, _ in links}
     same(found, solved(sorted(links), starts))
+
+
+def test_chains(spark):
+    """Made-up chains: a long one, one that joins it, one that ends in a circle, a circle alone, and single nodes."""
+    links = {k: k + 1 for k in range(99)} | {200: 50, 300: 301, 301: 302, 302: 301, 400: 401, 401: 400, 99: None, 500: None}
+    rows = spark.createDataFrame(list(links.items()), "node long, next long")
+    starts = {0, 200, 300, 500}
+    found = chains(rows, spark.createDataFrame([(k,) for k in starts], "node long")).collect()
+    expected = [(0, k) for k in range(100)] + [(200, 200)] + [(200, k) for k in range(50, 100)] + [(300, k) for k in (300, 301, 302)] + [(500, 500)]
+    assert sorted(map(tuple, found)) == sorted(expected)
