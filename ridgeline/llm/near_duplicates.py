@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.components import connected_components
@@ -160,37 +160,40 @@ def folded(bits: list[bytes]) -> np.ndarray:
     return rows
 
 
-def close_pairs(sizes: np.ndarray, bits: np.ndarray, labels: np.ndarray | None) -> Iterator[tuple[int, int]]:
-    """Pairs (by position) whose sizes and sketches allow a link.
-
-    Without labels each member is paired with the first member it is close to
-    that has no such partner itself, at most one pair a member. With labels all
-    close pairs of different labels are given.
-    """
-    free = np.ones(len(sizes), bool)
+def close_rows(sizes: np.ndarray, bits: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of ``rows``, a mask of the members whose sizes and sketches allow a link with it."""
     step = max(1, (1 << 20) // bits.size)
-    for first in range(0, len(sizes), step):
-        own = slice(first, first + step)
+    for first in range(0, len(rows), step):
+        own = rows[first : first + step]
         differ = np.bitwise_count(bits[own, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
         close = 7 * differ <= sizes[own, None] + sizes
         close &= 4 * np.minimum(sizes[own, None], sizes) >= 3 * np.maximum(sizes[own, None], sizes)
-        close &= np.arange(len(sizes)) > np.arange(first, first + len(close))[:, None]
-        if labels is not None:
-            close &= labels[own, None] != labels
-        for i in np.flatnonzero(close.any(axis=1)):
-            if labels is not None or free[first + i]:
-                others = np.flatnonzero(close[i] if labels is not None else close[i] & free)
-                free[others] = False
-                yield from ((int(first + i), int(j)) for j in others)
+        yield from zip(own.tolist(), close)
+
+
+def partners(sizes: np.ndarray, bits: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs (by position) of each member with the first it is close to that has no such partner itself."""
+    free = np.ones(len(sizes), bool)
+    for i, close in close_rows(sizes, bits, np.arange(len(sizes))):
+        if free[i]:
+            others = i + 1 + np.flatnonzero(close[i + 1 :] & free[i + 1 :])
+            free[others] = False
+            yield from ((i, j) for j in others.tolist())
+
+
+def pairs_across(sizes: np.ndarray, bits: np.ndarray, labels: np.ndarray, asks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """All close pairs (by position) of a member that asks with one of another label."""
+    for i, close in close_rows(sizes, bits, np.flatnonzero(asks)):
+        yield from ((i, j) for j in np.flatnonzero(close & (labels != labels[i])).tolist())
 
 
 GROUP = ["least", "members", "part", "other"]
 
 
 def pairs_in_groups(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator[pa.RecordBatch]:
-    """``close_pairs`` of each group of members, from rows in the order of their group.
+    """``partners`` or ``pairs_across`` of each group of members, from rows in the order of their group.
 
-    Groups with the same least member often share others too; their pairs are given once.
+    Groups with the same least member often share others too; a task gives their pairs once.
     """
     given: set[tuple[int, int]] = set()
     least = None
@@ -200,9 +203,8 @@ def pairs_in_groups(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator
         if rows["least"][0].as_py() != least:
             least = rows["least"][0].as_py()
             given.clear()
-        ids, sizes = rows["set_id"].to_numpy(), rows["n_shingles"].to_numpy()
-        labels = rows["label"].to_numpy() if across else None
-        found = close_pairs(sizes, folded(rows["bits"].to_pylist()), labels)
+        ids, sizes, bits = rows["set_id"].to_numpy(), rows["n_shingles"].to_numpy(), folded(rows["bits"].to_pylist())
+        found = pairs_across(sizes, bits, rows["label"].to_numpy(), rows["asks"].to_numpy()) if across else partners(sizes, bits)
         named = {(min(x, y), max(x, y)) for x, y in ((int(ids[i]), int(ids[j])) for i, j in found)} - given
         given.update(named)
         return pa.RecordBatch.from_arrays([pa.array([x[k] for x in named], pa.int64()) for k in (0, 1)], ["a", "b"])
@@ -223,8 +225,10 @@ def pairs_in_groups(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator
 #: Documents from which common shingles are learned, and in how many of them a shingle is common.
 SAMPLE_DOCUMENTS = 10_000
 COMMON_DOCUMENTS = 3
-#: Members of a group that are compared in one piece of work.
+#: Larger groups are cut into parts of about so many members.
 PART_MEMBERS = 1024
+#: Groups with the same least member are compared in one task, unless they are larger than this.
+GROUP_MEMBERS = 64
 
 
 def common_shingles(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> np.ndarray:
@@ -262,17 +266,48 @@ def cell_groups(cells: DataFrame) -> DataFrame:
     return met.select(F.xxhash64("who", "n_members").alias("members"), "set_id", "n_members", "least").dropDuplicates(["members", "set_id"])
 
 
-def _close(members: DataFrame, sketches: DataFrame, across: bool) -> DataFrame:
-    """Pairs of sets to verify, from (least, members, set_id, n_members[, label]) rows and each set's sketch.
+def _part(n_members: Column) -> tuple[Column, Column]:
+    """The number of parts of so many members, and the one that holds ``set_id``."""
+    parts = F.greatest(F.lit(1), F.ceil(n_members / PART_MEMBERS)).cast("int")
+    return parts, F.pmod(F.xxhash64("set_id"), parts).cast("int")
+
+
+def _parts_with_first(members: DataFrame) -> DataFrame:
+    """Deal each part of a group to a piece of work of its own, along with the first part."""
+    parts, own = _part(F.col("n_members"))
+    pieces = F.when(own == 0, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))
+    return members.withColumn("part", F.explode(pieces)).withColumn("other", F.lit(0))
+
+
+def _outsiders_with_all(labelled: DataFrame) -> DataFrame:
+    """Deal groups of several components to pieces of work that bring the members outside the largest one to all members.
 
-    Large groups are cut into parts, and each two parts are compared apart.
+    In each piece the members of one part of those outside have ``asks`` set.
     """
-    parts = F.ceil(F.col("n_members") / PART_MEMBERS).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), parts).cast("int")
-    dealt = members.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
-    dealt = dealt.withColumn("part", F.least("own", "with")).withColumn("other", F.greatest("own", "with")).drop("own", "with")
-    dealt = dealt.join(sketches.select("set_id", "n_shingles", "bits"), "set_id").drop("n_members")
-    ordered = dealt.repartition("least", "part", "other").sortWithinPartitions(*GROUP, F.desc("n_shingles"), "set_id")
+    held = labelled.groupBy("members", "label").agg(F.count("set_id").alias("n"))
+    held = held.groupBy("members").agg(
+        F.max_by("label", F.struct("n", "label")).alias("largest"),
+        (F.sum("n") - F.max("n")).alias("n_outside"),
+    )
+    rows = labelled.join(held.where("n_outside > 0"), "members")
+    parts, own = _part(F.col("n_members"))
+    askers, asker = _part(F.col("n_outside"))
+    outside = F.col("label") != F.col("largest")
+    piece = lambda part, other: F.struct(part.alias("part"), other.alias("other"))
+    asked = F.transform(F.sequence(F.lit(0), askers - 1), lambda k: piece(k, own))
+    asking = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: piece(asker, k))
+    rows = rows.withColumn("piece", F.explode(F.when(outside, F.array_union(asked, asking)).otherwise(asked)))
+    asks = outside & (F.col("piece.part") == asker)
+    return rows.select("least", "members", "set_id", "n_members", "label", asks.alias("asks"), "piece.part", "piece.other")
+
+
+def _close(pieces: DataFrame, sketches: DataFrame, across: bool) -> DataFrame:
+    """Pairs of sets to verify, from the members of each piece of work and each set's sketch."""
+    dealt = pieces.join(sketches.select("set_id", "n_shingles", "bits"), "set_id")
+    # Very similar sets have many large groups in common, all with the same least member.
+    spread = F.pmod("members", F.ceil(F.col("n_members") / GROUP_MEMBERS))
+    ordered = dealt.repartition("least", spread, "part", "other").drop("n_members")
+    ordered = ordered.sortWithinPartitions(*GROUP, F.desc("n_shingles"), "set_id")
     return ordered.mapInArrow(lambda batches: pairs_in_groups(batches, across), "a long, b long").distinct()
 
 
@@ -315,7 +350,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Sets that share a lookup cell form groups. A first pass pairs each member
     with one it is close to, a second pass pairs close members that are not yet
     in one component, so a group of copies costs about one pair a member while
-    no link between components is left out.
+    no link between components is left out. Parts of a large group first meet
+    only its first part; then the members outside its largest component meet all.
     """
     spark = documents.sparkSession
     bound_batches(spark)
@@ -336,12 +372,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = stored(groups, "members")
     _remove(spark, f"{work}/sketched")  # the cells take as much room as the texts and are done with
 
-    pairs = stored(_close(members, sets, across=False), "pairs")
+    pairs = stored(_close(_parts_with_first(members), sets, across=False), "pairs")
     links = stored(_verified(pairs, documents, sets), "links")
     labels = connected_components(links)
     labelled = members.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    split = labelled.groupBy("members").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    pairs = stored(_close(labelled.join(split, "members", "left_semi"), sets, across=True), "more-pairs")
+    pairs = stored(_close(_outsiders_with_all(labelled), sets, across=True), "more-pairs")
     more = stored(_verified(pairs, documents, sets), "more-links")
     if more.head(1):
         labels = connected_components(links.union(more))

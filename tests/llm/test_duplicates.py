@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import ridgeline.llm.near_duplicates as near
 from ridgeline.llm.components import connected_components
 from ridgeline.llm.exact_duplicates import exact_duplicates
 from ridgeline.llm.near_duplicates import cell_groups, near_duplicates
@@ -46,7 +47,10 @@ def shingles(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(documents):
+@pytest.mark.parametrize("part_members", [near.PART_MEMBERS, 3])
+def test_near_duplicates_equal_brute_force(documents, monkeypatch, part_members):
+    monkeypatch.setattr(near, "PART_MEMBERS", part_members)
+    monkeypatch.setattr(near, "GROUP_MEMBERS", min(part_members, near.GROUP_MEMBERS))
     sets = {r.doc_id: shingles(r.text) for r in documents.collect()}
     label = {k: k for k in sets}
 
@@ -96,8 +100,8 @@ def test_exact_duplicates_equal_grouping_by_text(documents):
 
 def test_missing_and_repeated_ids(spark):
     text = " ".join(f"w{k}" for k in range(40))
-    near, other = text + " end", "something else"
-    rows = [(None, text), (8, text), (3, near), (3, other), (3, other), (9, other), (None, "alone")]
+    longer, other = text + " end", "something else"
+    rows = [(None, text), (8, text), (3, longer), (3, other), (3, other), (9, other), (None, "alone")]
     documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     found = sorted((tuple(r)[::2] for r in near_duplicates(documents).collect()), key=str)
     assert found == sorted([(None, 3), (8, 3), (3, 3), (3, 3), (3, 3), (9, 3), (None, None)], key=str)
