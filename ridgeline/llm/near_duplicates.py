@@ -161,14 +161,16 @@ def folded(bits: list[bytes]) -> np.ndarray:
 
 
 def close_rows(sizes: np.ndarray, bits: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of ``rows``, a mask of the members whose sizes and sketches allow a link with it."""
+    """For each of ``rows``, a mask of the other members whose sizes and sketches allow a link; rows without any are left out."""
     step = max(1, (1 << 20) // bits.size)
     for first in range(0, len(rows), step):
         own = rows[first : first + step]
         differ = np.bitwise_count(bits[own, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
         close = 7 * differ <= sizes[own, None] + sizes
         close &= 4 * np.minimum(sizes[own, None], sizes) >= 3 * np.maximum(sizes[own, None], sizes)
-        yield from zip(own.tolist(), close)
+        close[np.arange(len(own)), own] = False
+        some = close.any(axis=1)
+        yield from zip(own[some].tolist(), close[some])
 
 
 def partners(sizes: np.ndarray, bits: np.ndarray) -> Iterator[tuple[int, int]]:
