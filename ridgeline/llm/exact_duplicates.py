@@ -23,8 +23,8 @@ from ridgeline.llm.texts import SPACES, bound_batches
 from ridgeline.session import read_table, run_dir
 
 QUOTIENT_BITS = 20
-#: Slots are merged in so many ranges, each apart from the others.
-RANGES = 256
+#: Slots are merged in ranges, each apart from the others, that hold about so many documents.
+RANGE_DOCUMENTS = 1 << 14
 #: Size of the table of repeated fingerprints that every task receives (2**27 bits are 16 MB).
 REPEATED_BITS = 27
 _BITS_PER_ROW = 1 << 15  # of Spark's bitmap functions
@@ -56,11 +56,16 @@ def merged(slots: np.ndarray, remainders: np.ndarray, counts: np.ndarray) -> tup
     return whole[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
-def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slot_ranges(documents: int) -> int:
+    """In how many ranges the slots are merged, a power of two."""
+    return 1 << min(QUOTIENT_BITS, (documents // RANGE_DOCUMENTS).bit_length())
+
+
+def _build(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     """One filter for the task's documents, as a row for each range of slots."""
     found = [np.array([xxhash.xxh3_64_intdigest(normalised(x)) for x in b.column("text").to_pylist()], np.uint64) for b in batches]
     slots, remainders, counts = quotient_filter(np.concatenate([np.zeros(0, np.uint64), *found]))
-    at = np.searchsorted(slots, np.arange(RANGES + 1) << (QUOTIENT_BITS - RANGES.bit_length() + 1))
+    at = np.searchsorted(slots, np.arange(ranges + 1) * ((1 << QUOTIENT_BITS) // ranges))
     rows = [(k, a, b) for k, (a, b) in enumerate(zip(at[:-1], at[1:])) if b > a]
     columns = [[x[a:b].tobytes() for _, a, b in rows] for x in (slots, remainders, counts.astype(np.int64))]
     arrays = [pa.array([k for k, _, _ in rows], pa.int32()), *(pa.array(x, pa.binary()) for x in columns)]
@@ -82,7 +87,9 @@ def repeated_bitmap(texts: DataFrame) -> np.ndarray:
     documents are compared in vain; no repeated one is ever missed.
     """
     columns = "slot_range int, slots binary, remainders binary, counts binary"
-    repeated = texts.mapInArrow(_build, columns).groupBy("slot_range").applyInArrow(_repeated, "fingerprint long")
+    ranges = slot_ranges(texts.count())
+    filters = texts.mapInArrow(lambda batches: _build(batches, ranges), columns)
+    repeated = filters.groupBy("slot_range").applyInArrow(_repeated, "fingerprint long")
     bit = F.col("fingerprint").bitwiseAND((1 << REPEATED_BITS) - 1)
     rows = repeated.groupBy(F.floor(bit / _BITS_PER_ROW).alias("row")).agg(
         F.bitmap_construct_agg(F.pmod(bit, F.lit(_BITS_PER_ROW))).alias("bits")
