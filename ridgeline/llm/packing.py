@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.measures import measure
-from ridgeline.session import read_table
+from ridgeline.session import read_table, run_dir
 
 BIN_WORDS = 2048
 #: Documents packed together; the lanes follow the number of documents.
@@ -82,4 +82,6 @@ def pack(documents: DataFrame, capacity: int = BIN_WORDS) -> DataFrame:
 def document_bins(spark: SparkSession, root: str) -> DataFrame:
     """Bins of all documents, with equal texts as duplicate clusters."""
     documents = read_table(spark, root, "documents")
-    return pack(measure(documents, ["doc_id", "source"], fingerprint=True))
+    work = run_dir(spark, "bins")
+    measure(documents, ["doc_id", "source"], fingerprint=True).write.parquet(work)
+    return pack(spark.read.parquet(work))

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import ridgeline.llm.exact_duplicates as exact
 import ridgeline.llm.near_duplicates as near
 from ridgeline.llm.components import connected_components
 from ridgeline.llm.exact_duplicates import exact_duplicates
@@ -87,7 +88,9 @@ def test_copies_in_two_partitions_are_one_group(spark, documents):
         assert row.component_id == expected[row.doc_id % 1000]
 
 
-def test_exact_duplicates_equal_grouping_by_text(documents):
+@pytest.mark.parametrize("range_documents", [exact.RANGE_DOCUMENTS, 2])
+def test_exact_duplicates_equal_grouping_by_text(documents, monkeypatch, range_documents):
+    monkeypatch.setattr(exact, "RANGE_DOCUMENTS", range_documents)
     texts = {r.doc_id: SPACE.sub(" ", r.text or "") for r in documents.collect()}
     groups: dict[str, list[int]] = {}
     for k, text in texts.items():
