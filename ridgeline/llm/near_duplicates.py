@@ -11,7 +11,7 @@ many of its cells, and what shares none cannot link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -160,40 +160,75 @@ def folded(bits: list[bytes]) -> np.ndarray:
     return rows
 
 
-def close_rows(sizes: np.ndarray, bits: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of ``rows``, a mask of the other members whose sizes and sketches allow a link; rows without any are left out."""
-    step = max(1, (1 << 20) // bits.size)
-    for first in range(0, len(rows), step):
-        own = rows[first : first + step]
-        differ = np.bitwise_count(bits[own, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
-        close = 7 * differ <= sizes[own, None] + sizes
-        close &= 4 * np.minimum(sizes[own, None], sizes) >= 3 * np.maximum(sizes[own, None], sizes)
-        close[np.arange(len(own)), own] = False
-        some = close.any(axis=1)
-        yield from zip(own[some].tolist(), close[some])
-
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def partners(sizes: np.ndarray, bits: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs (by position) of each member with the first it is close to that has no such partner itself."""
-    free = np.ones(len(sizes), bool)
-    for i, close in close_rows(sizes, bits, np.arange(len(sizes))):
-        if free[i]:
-            others = i + 1 + np.flatnonzero(close[i + 1 :] & free[i + 1 :])
-            free[others] = False
-            yield from ((i, j) for j in others.tolist())
 
-
-def pairs_across(sizes: np.ndarray, bits: np.ndarray, labels: np.ndarray, asks: np.ndarray) -> Iterator[tuple[int, int]]:
-    """All close pairs (by position) of a member that asks with one of another label."""
-    for i, close in close_rows(sizes, bits, np.flatnonzero(asks)):
-        yield from ((i, j) for j in np.flatnonzero(close & (labels != labels[i])).tolist())
+def alike_sketches(rows: pa.Table) -> Iterator[Pairs]:
+    """Pairs (by position) of a member that asks with one of another label whose sizes and sketches allow a link, and how far apart they are."""
+    sizes, bits = rows["n_shingles"].to_numpy(), folded(rows["bits"].to_pylist())
+    labels, asks = rows["label"].to_numpy(), rows["asks"].to_numpy()
+    asking, step = np.flatnonzero(asks), max(1, (1 << 20) // bits.size)
+    for first in range(0, len(asking), step):
+        own = asking[first : first + step]
+        differ = np.bitwise_count(bits[own, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
+        both = sizes[own, None] + sizes
+        close = (7 * differ <= both) & (labels[own, None] != labels)
+        close &= 4 * np.minimum(sizes[own, None], sizes) >= 3 * np.maximum(sizes[own, None], sizes)
+        close &= ~asks | (own[:, None] < np.arange(len(sizes)))
+        i, j = np.nonzero(close)
+        yield own[i], j, differ[i, j] / both[i, j]
+
+
+def linked_sets(rows: pa.Table) -> Iterator[Pairs]:
+    """Pairs (by position) of a member that asks with one of another label whose shingle sets are similar enough, and how far apart they are."""
+    sets = rows["shingles"].combine_chunks()
+    sizes, labels = sets.value_lengths().to_numpy().astype(np.int64), rows["label"].to_numpy()
+    ends = sizes.cumsum()
+    shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    held = np.zeros(len(shingles), bool)
+    for i in np.flatnonzero(rows["asks"].to_numpy()):
+        own = shingles[ends[i] - sizes[i] : ends[i]]
+        held[own] = True
+        shared = np.add.reduceat(held[shingles], ends - sizes, dtype=np.int64)
+        held[own] = False
+        either = sizes[i] + sizes - shared
+        j = np.flatnonzero((100 * shared >= 75 * either) & (labels != labels[i]))
+        yield np.full(len(j), i), j, 1 - shared[j] / either[j]
+
+
+def forest(found: Iterator[Pairs], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs found, the closest ones that join all labels which the pairs join: fewer than there are labels."""
+    a, b, far = (np.concatenate(x) for x in zip((np.zeros(0, np.int64),) * 3, *found))
+    if len(a) < 2:
+        return a, b
+    order = np.argsort(far, kind="stable")
+    a, b = a[order], b[order]
+    tree = np.unique(labels, return_inverse=True)[1]
+    trees, kept = np.arange(tree.max() + 1), []
+    while len(a):
+        # Each tree takes its first pair and joins the tree at the other end.
+        ends = np.stack([tree[a], tree[b]], axis=1)
+        first = np.full(len(trees), -1)
+        first[ends.ravel()[::-1]] = np.arange(2 * len(a))[::-1] // 2
+        some = np.flatnonzero(first >= 0)
+        taken = np.unique(first[some])
+        kept.append((a[taken], b[taken]))
+        to = trees.copy()
+        to[some] = ends[first[some]].sum(axis=1) - some
+        to = np.where((to[to] == trees) & (trees < to), trees, to)
+        while (to[to] != to).any():
+            to = to[to]
+        tree = to[tree]
+        apart = tree[a] != tree[b]
+        a, b = a[apart], b[apart]
+    return tuple(np.concatenate(x) for x in zip(*kept))
 
 
 GROUP = ["least", "members", "part", "other"]
 
 
-def pairs_in_groups(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator[pa.RecordBatch]:
-    """``partners`` or ``pairs_across`` of each group of members, from rows in the order of their group.
+def pairs_in_groups(batches: Iterator[pa.RecordBatch], find: Callable[[pa.Table], Iterator[Pairs]]) -> Iterator[pa.RecordBatch]:
+    """The ``forest`` of the pairs that ``find`` gives for each group of members, from rows in the order of their group.
 
     Groups with the same least member often share others too; a task gives their pairs once.
     """
@@ -205,9 +240,9 @@ def pairs_in_groups(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator
         if rows["least"][0].as_py() != least:
             least = rows["least"][0].as_py()
             given.clear()
-        ids, sizes, bits = rows["set_id"].to_numpy(), rows["n_shingles"].to_numpy(), folded(rows["bits"].to_pylist())
-        found = pairs_across(sizes, bits, rows["label"].to_numpy(), rows["asks"].to_numpy()) if across else partners(sizes, bits)
-        named = {(min(x, y), max(x, y)) for x, y in ((int(ids[i]), int(ids[j])) for i, j in found)} - given
+        ids = rows["set_id"].to_numpy()
+        a, b = forest(find(rows), rows["label"].to_numpy())
+        named = {(min(x, y), max(x, y)) for x, y in zip(ids[a].tolist(), ids[b].tolist())} - given
         given.update(named)
         return pa.RecordBatch.from_arrays([pa.array([x[k] for x in named], pa.int64()) for k in (0, 1)], ["a", "b"])
 
@@ -229,6 +264,8 @@ SAMPLE_DOCUMENTS = 10_000
 COMMON_DOCUMENTS = 3
 #: Larger groups are cut into parts of about so many members.
 PART_MEMBERS = 1024
+#: Where whole sets are compared, one of more shingles than this takes the room of several members.
+MEMBER_SHINGLES = 1024
 #: Groups with the same least member are compared in one task, unless they are larger than this.
 GROUP_MEMBERS = 64
 
@@ -278,20 +315,24 @@ def _parts_with_first(members: DataFrame) -> DataFrame:
     """Deal each part of a group to a piece of work of its own, along with the first part."""
     parts, own = _part(F.col("n_members"))
     pieces = F.when(own == 0, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))
-    return members.withColumn("part", F.explode(pieces)).withColumn("other", F.lit(0))
+    alone = members.withColumn("label", F.col("set_id")).withColumn("asks", F.lit(True))
+    return alone.withColumn("part", F.explode(pieces)).withColumn("other", F.lit(0))
 
 
-def _outsiders_with_all(labelled: DataFrame) -> DataFrame:
+def _outsiders_with_all(labelled: DataFrame, room: Column) -> DataFrame:
     """Deal groups of several components to pieces of work that bring the members outside the largest one to all members.
 
     In each piece the members of one part of those outside have ``asks`` set.
+    ``room`` is what a member takes up of a part.
     """
-    held = labelled.groupBy("members", "label").agg(F.count("set_id").alias("n"))
+    held = labelled.groupBy("members", "label").agg(F.sum(room).alias("n"))
     held = held.groupBy("members").agg(
         F.max_by("label", F.struct("n", "label")).alias("largest"),
+        F.count("label").alias("n_labels"),
+        F.sum("n").alias("n_members"),
         (F.sum("n") - F.max("n")).alias("n_outside"),
     )
-    rows = labelled.join(held.where("n_outside > 0"), "members")
+    rows = labelled.select("least", "members", "set_id", "label").join(held.where("n_labels > 1"), "members")
     parts, own = _part(F.col("n_members"))
     askers, asker = _part(F.col("n_outside"))
     outside = F.col("label") != F.col("largest")
@@ -303,20 +344,18 @@ def _outsiders_with_all(labelled: DataFrame) -> DataFrame:
     return rows.select("least", "members", "set_id", "n_members", "label", asks.alias("asks"), "piece.part", "piece.other")
 
 
-def _close(pieces: DataFrame, sketches: DataFrame, across: bool) -> DataFrame:
-    """Pairs of sets to verify, from the members of each piece of work and each set's sketch."""
-    dealt = pieces.join(sketches.select("set_id", "n_shingles", "bits"), "set_id")
+def _joined(pieces: DataFrame, contents: DataFrame, find: Callable[[pa.Table], Iterator[Pairs]]) -> DataFrame:
+    """Pairs of sets that join what ``find`` brings together in each piece of work, given what to compare of each set."""
     # Very similar sets have many large groups in common, all with the same least member.
     spread = F.pmod("members", F.ceil(F.col("n_members") / GROUP_MEMBERS))
-    ordered = dealt.repartition("least", spread, "part", "other").drop("n_members")
-    ordered = ordered.sortWithinPartitions(*GROUP, F.desc("n_shingles"), "set_id")
-    return ordered.mapInArrow(lambda batches: pairs_in_groups(batches, across), "a long, b long").distinct()
+    ordered = pieces.join(contents, "set_id").repartition("least", spread, "part", "other").drop("n_members")
+    ordered = ordered.sortWithinPartitions(*GROUP, "set_id")
+    return ordered.mapInArrow(lambda batches: pairs_in_groups(batches, find), "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of set ids whose shingle sets, made anew from the texts, are similar enough."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    asked = asked.join(sets.select("set_id", "doc_id"), "set_id")
+def _spelt(asked: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles of the sets asked for, made anew from the texts."""
+    asked = asked.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -327,12 +366,22 @@ def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFr
             yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles"])
 
     texts = join_checked(documents.select("doc_id", "text"), asked, "doc_id").select("set_id", "text")
-    spelt = texts.mapInArrow(spell, "set_id long, shingles array<long>")
+    return texts.mapInArrow(spell, "set_id long, shingles array<long>")
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of set ids whose shingle sets are similar enough."""
+    spelt = _spelt(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), documents, sets)
     both = pairs.join(spelt.toDF("a", "left"), "a").join(spelt.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
     return both.where(100 * shared >= 75 * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
 
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` with the component of each as ``label``; a set without links is its own."""
+    return members.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run has written."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -349,11 +398,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     have its very shingles, else its ``component_id`` is null. Other columns of
     ``documents`` are not read.
 
-    Sets that share a lookup cell form groups. A first pass pairs each member
-    with one it is close to, a second pass pairs close members that are not yet
-    in one component, so a group of copies costs about one pair a member while
-    no link between components is left out. Parts of a large group first meet
-    only its first part; then the members outside its largest component meet all.
+    Sets that share a lookup cell form groups. In each group, the closest pairs
+    that join all members with similar sketches are found and verified. Parts of
+    a large group first meet only its first part; then the members outside its
+    largest component meet all. So all links lie within the clusters that these
+    pairs join. Where a cluster is not yet one component, the shingles of the
+    members outside its largest component are compared with those of all. A
+    comparison gives fewer pairs than it has members, however many are similar.
     """
     spark = documents.sparkSession
     bound_batches(spark)
@@ -374,17 +425,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = stored(groups, "members")
     _remove(spark, f"{work}/sketched")  # the cells take as much room as the texts and are done with
 
-    pairs = stored(_close(_parts_with_first(members), sets, across=False), "pairs")
+    sketches = sets.select("set_id", "n_shingles", "bits")
+    pairs = stored(_joined(_parts_with_first(members), sketches, alike_sketches), "pairs")
     links = stored(_verified(pairs, documents, sets), "links")
     labels = connected_components(links)
-    labelled = members.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    pairs = stored(_close(_outsiders_with_all(labelled), sets, across=True), "more-pairs")
-    more = stored(_verified(pairs, documents, sets), "more-links")
+    large = _outsiders_with_all(_labelled(members.where(F.col("n_members") > PART_MEMBERS), labels), F.lit(1))
+    more = stored(_joined(large, sketches, alike_sketches), "more-pairs")
+
+    clusters = connected_components(pairs.union(more)).select("set_id", F.col("label").alias("members"), F.col("label").alias("least"))
+    clusters = _labelled(clusters.join(sets.select("set_id", "n_shingles"), "set_id"), labels)
+    room = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / MEMBER_SHINGLES))
+    pieces = stored(_outsiders_with_all(clusters, room), "pieces")
+    more = stored(_joined(pieces, _spelt(pieces, documents, sets), linked_sets), "more-links")
     if more.head(1):
         labels = connected_components(links.union(more))
 
     smallest = table.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    smallest = smallest.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    smallest = _labelled(smallest, labels)
     least = smallest.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     components = smallest.select("set_id", "label").join(least, "label").select("set_id", "component_id")
     found = table.select("doc_id", "n_shingles", "set_id").join(components, "set_id", "left")

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,30 @@ def test_near_duplicates_equal_brute_force(documents, monkeypatch, part_members)
     assert len({c for _, _, c in expected}) < len(ids) - 100
 
 
+@pytest.mark.parametrize("find", ["alike_sketches", "linked_sets"])
+def test_many_similar_members_give_fewer_pairs_than_members(find):
+    """Made-up variants of one text, most of which are similar to most others."""
+    rng, members = random.Random(3), 200
+    texts = []
+    for k in range(members):
+        words = [f"w{n}" for n in range(150)]
+        for _ in range(1 + k % 3):
+            words[rng.randrange(150)] = f"x{k}"
+        texts.append(" ".join(words))
+    sets = [x.copy() for x in near.shingle_sets(pa.array(texts))]
+    shingle_lists = pa.array([x.view("int64") for x in sets], pa.list_(pa.int64()))
+    same = dict.fromkeys(["least", "members", "part", "other"], pa.array([0] * members, pa.int64()))
+    own = {"set_id": range(members), "label": range(members), "asks": [True] * members, "n_shingles": map(len, sets)}
+    own = {name: pa.array(list(values)) for name, values in own.items()}
+    rows = pa.table(same | own | {"bits": pa.array(map(near.parity_bits, sets)), "shingles": shingle_lists})
+    found = pa.Table.from_batches(near.pairs_in_groups(iter(rows.to_batches(max_chunksize=70)), getattr(near, find))).to_pylist()
+    linked = [(a, b) for b in range(members) for a in range(b) if 100 * len({*sets[a]} & {*sets[b]}) >= 75 * len({*sets[a]} | {*sets[b]})]
+    assert len(linked) > 10 * members
+    assert len(found) == members - 1
+    assert {r[k] for r in found for k in "ab"} == set(range(members))
+    assert find == "alike_sketches" or {(r["a"], r["b"]) for r in found} <= set(linked)
+
+
 def test_groups_of_sets_met_in_two_partitions(spark):
     cells = spark.createDataFrame([(5, 1), (7, 1), (5, 2), (3, 2), (7, 3)], "set_id long, cell long").coalesce(1)
     groups: dict[int, set[int]] = {}
