@@ -259,9 +259,11 @@ def pairs_in_groups(batches: Iterator[pa.RecordBatch], find: Callable[[pa.Table]
         yield pairs(held)
 
 
-#: Documents from which common shingles are learned, and in how many of them a shingle is common.
-SAMPLE_DOCUMENTS = 10_000
+#: A shingle is common in this share of all documents, and in no fewer than so many.
+COMMON_SHARE = 1e-4
 COMMON_DOCUMENTS = 3
+#: A task counts the shingles of so many at a time.
+BLOCK_SHINGLES = 1 << 22
 #: Larger groups are cut into parts of about so many members.
 PART_MEMBERS = 1024
 #: Where whole sets are compared, one of more shingles than this takes the room of several members.
@@ -270,18 +272,37 @@ MEMBER_SHINGLES = 1024
 GROUP_MEMBERS = 64
 
 
-def common_shingles(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> np.ndarray:
-    """Shingles found in several documents of a bounded sample; they only order the lookup cells."""
-    total = documents.count()
-    drawn = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * min(1.0, sample / max(1, total))))
+def repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that several texts of a block share, and how many texts do."""
+    held: list[np.ndarray] = []
+    size = 0
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.concatenate([*shingle_sets(batch.column("text")), np.zeros(0, np.uint64)])
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
+    def counted() -> pa.RecordBatch:
+        found, texts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
+        several = texts >= COMMON_DOCUMENTS
+        return pa.RecordBatch.from_arrays([pa.array(found[several].view(np.int64)), pa.array(texts[several])], ["shingle", "texts"])
 
-    counted = drawn.select("text").mapInArrow(spell, "shingle long").groupBy("shingle").count()
-    rows = counted.where(F.col("count") >= COMMON_DOCUMENTS).select("shingle").toPandas()
+    for batch in batches:
+        for shingles in shingle_sets(batch.column("text")):
+            if len(shingles):
+                held.append(shingles)
+                size += len(shingles)
+            if size >= BLOCK_SHINGLES:
+                yield counted()
+                held.clear()
+                size = 0
+    yield counted()
+
+
+def common_shingles(documents: DataFrame) -> np.ndarray:
+    """Shingles that a good share of all documents have; they only order the lookup cells.
+
+    All documents are read; a block of texts gives the counts of the shingles
+    that several of them share, which leaves out the many that are rare.
+    """
+    least = max(COMMON_DOCUMENTS, COMMON_SHARE * documents.count())
+    counted = documents.select("text").mapInArrow(repeated_shingles, "shingle long, texts long")
+    rows = counted.groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least).select("shingle").toPandas()
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 

@@ -96,6 +96,17 @@ def test_many_similar_members_give_fewer_pairs_than_members(find):
     assert find == "alike_sketches" or {(r["a"], r["b"]) for r in found} <= set(linked)
 
 
+def test_common_shingles_are_counted_over_all_documents(spark):
+    """Made-up passages, each in 7 or 5 of 60,000 texts; 6 make one common."""
+    passages = [" ".join(f"p{k}w{n}" for n in range(5)) for k in range(60)]
+    texts = [p for k, p in enumerate(passages) for _ in range(5 + 2 * (k % 2))]
+    texts += [f"alone{k}" for k in range(60_000 - len(texts))]
+    random.Random(2).shuffle(texts)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    expected = {int(x[0]) for x in near.shingle_sets(pa.array(passages[1::2]))}
+    assert set(near.common_shingles(documents).tolist()) == expected
+
+
 def test_groups_of_sets_met_in_two_partitions(spark):
     cells = spark.createDataFrame([(5, 1), (7, 1), (5, 2), (3, 2), (7, 3)], "set_id long, cell long").coalesce(1)
     groups: dict[int, set[int]] = {}
